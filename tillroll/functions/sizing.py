@@ -1,0 +1,21 @@
+"""Size-checked broadcasting.
+
+A broadcast hint is only given to a side whose row count has been checked
+against a bound; above the bound the join is left to the optimizer (AQE still
+converts it at runtime when the materialised side turns out small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def rows_at_most(df: DataFrame, bound: int) -> bool:
+    """True when ``df`` has at most ``bound`` rows; reads at most bound + 1 rows."""
+    return df.limit(bound + 1).count() <= bound
+
+
+def broadcast_if_small(df: DataFrame, bound: int) -> DataFrame:
+    """Hint a broadcast for ``df`` only if it has at most ``bound`` rows."""
+    return F.broadcast(df) if rows_at_most(df, bound) else df
