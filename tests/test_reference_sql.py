@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import assert_same
-from tillroll.plans import cleaning, reports, warehouse
+from tillroll.plans import cleaning, reports, segments, warehouse
 
 CASES = [
     (cleaning.clean_lines, cleaning.CLEAN_LINES_SQL),
@@ -48,3 +48,27 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
     tables = os.path.join(data_root, scale)
     assert_same(job(spark, tables), tables, sql)
+
+
+SEGMENT_CASES = [
+    (segments.rfm_standardize, segments.RFM_STANDARDIZE_SQL),
+    (segments.assign_segments, segments.ASSIGN_SEGMENTS_SQL),
+    (segments.segment_sizes, segments.SEGMENT_SIZES_SQL),
+    (segments.segment_profiles, segments.SEGMENT_PROFILES_SQL),
+    (segments.silhouette_score, segments.SILHOUETTE_SCORE_SQL),
+    (segments.calinski_harabasz_score, segments.CALINSKI_HARABASZ_SCORE_SQL),
+    (segments.davies_bouldin_score, segments.DAVIES_BOULDIN_SCORE_SQL),
+    (segments.probe_profiles, segments.PROBE_PROFILES_SQL),
+    (segments.customer_vs_segment, segments.CUSTOMER_VS_SEGMENT_SQL),
+    (segments.customer_position, segments.CUSTOMER_POSITION_SQL),
+    (segments.segment_monthly_revenue, segments.SEGMENT_MONTHLY_REVENUE_SQL),
+    (segments.rfm_histograms, segments.RFM_HISTOGRAMS_SQL),
+    (segments.rfm_density_curves, segments.RFM_DENSITY_CURVES_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SEGMENT_CASES, ids=[c[0].__name__ for c in SEGMENT_CASES])
+def test_segment_job_matches_reference_sql(spark, data_root, scale, job, sql):
+    tables = os.path.join(data_root, scale)
+    assert_same(job(spark, tables), tables, sql)
