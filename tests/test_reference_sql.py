@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import assert_same
-from tillroll.plans import cleaning, reports, segments, warehouse
+from tillroll.plans import baskets, cleaning, reports, segments, warehouse
 
 CASES = [
     (cleaning.clean_lines, cleaning.CLEAN_LINES_SQL),
@@ -72,3 +72,18 @@ SEGMENT_CASES = [
 def test_segment_job_matches_reference_sql(spark, data_root, scale, job, sql):
     tables = os.path.join(data_root, scale)
     assert_same(job(spark, tables), tables, sql)
+
+
+BASKET_CASES = [
+    (baskets.uk_baskets, baskets.UK_BASKETS_SQL),
+    (baskets.market_item_sets, baskets.MARKET_ITEM_SETS_SQL),
+    (baskets.purchase_preview, baskets.PURCHASE_PREVIEW_SQL),
+    (baskets.recommend_from_saved_rules, baskets.RECOMMEND_FROM_SAVED_RULES_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", BASKET_CASES, ids=[c[0].__name__ for c in BASKET_CASES])
+def test_basket_job_matches_reference_sql(spark, data_root, scale, job, sql):
+    tables = os.path.join(data_root, scale)
+    assert_same(job(spark, tables), tables, sql)

@@ -55,7 +55,7 @@ clv AS (
   FROM rfm_as_of p LEFT JOIN future f USING (CustomerID)
 ),
 dim_product AS (
-  SELECT StockCode, arg_min(Description, row_order) AS Description, arg_min(UnitPrice, row_order) AS UnitPrice
+  SELECT StockCode, arg_min_null(Description, row_order) AS Description, arg_min_null(UnitPrice, row_order) AS UnitPrice
   FROM clean GROUP BY StockCode
 ),
 fact AS (
