@@ -184,7 +184,6 @@ GROUP BY g.point, n, s, lo_v, hi_v, h"""
 
 RFM_DENSITY_CURVES_SQL = with_clean("\nUNION ALL".join(_DENSITY_BODY.format(m=m) for m in G.RFM))
 
-APPROX_RFM_QUARTILES_SQL = None  # approximate by design; checked by rank error in tests
 
 
 def _rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
