@@ -32,3 +32,26 @@ def saved_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "profile_requests")
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema,
+                 max_files_per_trigger: int = 16) -> DataFrame:
+    """Read a table as a file stream.
+
+    A table stored as a folder is a landing folder: every new Parquet file in
+    it is picked up, ``max_files_per_trigger`` files per micro-batch, oldest
+    first. A table stored as one file is streamed from its parent folder with
+    a file-name filter.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
