@@ -57,7 +57,8 @@ def centres_array(centres: DataFrame, label_col: str = "Cluster",
     """The centre table as one array<struct> value (scalar subquery), size-checked."""
     if not rows_at_most(centres, MAX_CENTRES):
         raise ValueError(f"more than {MAX_CENTRES} centres")
-    name = F.col(name_col) if name_col else F.lit(None).cast("string")
+    has_name = name_col is not None and name_col in centres.columns
+    name = F.col(name_col) if has_name else F.lit(None).cast("string")
     item = F.struct(F.col(label_col).cast("int").alias("label"), name.alias("name"),
                     *[F.col(z).cast("double").alias(z) for z in Z])
     return centres.agg(F.collect_list(item).alias("c")).scalar()
