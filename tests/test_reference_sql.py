@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import assert_same
-from tillroll.plans import baskets, cleaning, reports, segments, warehouse
+from tillroll.plans import baskets, cleaning, jobs, reports, segments, streams, warehouse
 
 CASES = [
     (cleaning.clean_lines, cleaning.CLEAN_LINES_SQL),
@@ -87,3 +87,19 @@ BASKET_CASES = [
 def test_basket_job_matches_reference_sql(spark, data_root, scale, job, sql):
     tables = os.path.join(data_root, scale)
     assert_same(job(spark, tables), tables, sql)
+
+
+JOB_CASES = [
+    (streams.stream_clean_lines, streams.STREAM_CLEAN_LINES_SQL),
+    (streams.stream_monthly_revenue, streams.STREAM_MONTHLY_REVENUE_SQL),
+    (streams.stream_customer_rfm, streams.STREAM_CUSTOMER_RFM_SQL),
+    (jobs.warehouse_load, jobs.WAREHOUSE_LOAD_SQL),
+    (jobs.end_to_end_run, jobs.END_TO_END_RUN_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", JOB_CASES, ids=[c[0].__name__ for c in JOB_CASES])
+def test_pipeline_job_matches_reference_sql(spark, data_root, scale, job, sql):
+    tables = os.path.join(data_root, scale)
+    assert_same(job(spark, tables), tables, sql)

@@ -18,6 +18,7 @@ from tillroll.operators import star as S
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.features import clv_dataset, customer_rfm
 from tillroll.plans.baskets import MARKET, MIN_LIFT, MIN_SUPPORT
+from tillroll.plans.cleaning import with_clean
 from tillroll.plans.models import artifact_folder, train_segments, trained_clv, warehouse_folder
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources import artifacts as A
@@ -25,6 +26,46 @@ from tillroll.sources import warehouse as W
 from tillroll.sources.tables import invoice_lines, profile_requests, saved_rules, segment_model
 
 
+WAREHOUSE_LOAD_SQL = with_clean("""
+SELECT 'Dim_Customer' AS table_name, count(*) AS rows FROM dim_customer
+UNION ALL SELECT 'Dim_Product', count(*) FROM dim_product
+UNION ALL SELECT 'Dim_Time', count(*) FROM dim_time
+UNION ALL SELECT 'Fact_Sales', count(*) FROM fact
+UNION ALL SELECT 'Customer_RFM', count(*) FROM rfm""")
+
+END_TO_END_RUN_SQL = with_clean(""",
+g AS (
+  SELECT InvoiceNo, CustomerID, Quantity, UnitPrice, count(*) AS copies FROM invoice_lines
+  GROUP BY InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country),
+f AS (
+  SELECT CAST(sum(copies) AS BIGINT) AS s1, count(*) AS s2,
+         count(*) FILTER (WHERE CustomerID IS NOT NULL) AS s3,
+         count(*) FILTER (WHERE CustomerID IS NOT NULL AND NOT coalesce(starts_with(InvoiceNo, 'C'), false)) AS s4,
+         count(*) FILTER (WHERE CustomerID IS NOT NULL AND NOT coalesce(starts_with(InvoiceNo, 'C'), false)
+                          AND Quantity > 0 AND UnitPrice > 0) AS s5
+  FROM g),
+m AS (
+  SELECT round_even(100.0 * count(*) FILTER (WHERE CustomerID IS NULL) / count(*), 2)::DOUBLE AS mc,
+         round_even(100.0 * count(*) FILTER (WHERE Description IS NULL) / count(*), 2)::DOUBLE AS md
+  FROM invoice_lines),
+p AS (
+  SELECT count(DISTINCT CustomerID) AS customers, count(DISTINCT StockCode) AS products,
+         count(DISTINCT InvoiceNo) AS invoices, count(DISTINCT Country) AS countries,
+         CAST(sum(TotalPrice) AS DECIMAL(38,3)) AS revenue, CAST(min(InvoiceDate) AS DATE) AS date_min,
+         CAST(max(InvoiceDate) AS DATE) AS date_max,
+         count(*) FILTER (WHERE InvoiceDate < (SELECT split FROM anchors)) AS history_rows,
+         count(*) FILTER (WHERE InvoiceDate >= (SELECT split FROM anchors)) AS future_rows,
+         count(DISTINCT CustomerID) AS rfm_rows,
+         count(DISTINCT CustomerID) FILTER (WHERE InvoiceDate < (SELECT split FROM anchors)) AS clv_rows
+  FROM clean)
+SELECT s1 AS raw_rows, s2 AS after_dedup, s1 - s2 AS duplicates_removed, s3 AS rows_after_customer_filter,
+       s4 AS rows_after_cancellation_filter, s5 AS clean_rows, customers AS unique_customers,
+       products AS unique_products, invoices AS unique_invoices, countries AS unique_countries,
+       revenue AS total_revenue, date_min, date_max, history_rows AS training_rows, future_rows AS testing_rows,
+       rfm_rows, clv_rows, mc AS missing_customerid_pct, md AS missing_description_pct
+FROM f, m, p""")
+
+
 def load_warehouse(tx: DataFrame, target: str) -> list[str]:
     """Write the five warehouse tables (each write replaces the table)."""
     tables = {"Dim_Customer": S.dim_customer(tx), "Dim_Product": S.dim_product(tx),
