@@ -169,14 +169,21 @@ def probe_profiles(rfm: DataFrame, centres: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- k-means
 
-def _fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int):
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+# Convergence: stop when no centre moves more than this (z-space units). A
+# shift of 0.01 in each centre matches a total squared shift of about 1e-4 of
+# the unit feature variance, the usual k-means stopping rule.
+CENTRE_TOLERANCE = 0.01
+
+
+def fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int):
+    """One MLlib k-means fit; returns (training cost, model)."""
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=CENTRE_TOLERANCE, featuresCol="features",
                    predictionCol="raw_cluster").fit(vectors)
     return model.summary.trainingCost, model
 
 
 def fit_kmeans(scaled: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10,
-               max_iter: int = 300, parallelism: int = 4):
+               max_iter: int = 300, parallelism: int = 8):
     """Best of ``restarts`` MLlib k-means fits (lowest within-cluster sum of squares).
 
     Restarts use seeds ``seed, seed + 1, ...`` and run as concurrent Spark jobs
@@ -185,7 +192,7 @@ def fit_kmeans(scaled: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10
     vectors = VectorAssembler(inputCols=Z, outputCol="features").transform(scaled).persist()
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
-            fits = list(pool.map(lambda s: _fit_once(vectors, k, s, max_iter),
+            fits = list(pool.map(lambda s: fit_once(vectors, k, s, max_iter),
                                  [seed + i for i in range(restarts)]))
     finally:
         vectors.unpersist()

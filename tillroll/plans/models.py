@@ -88,27 +88,39 @@ def segment_report(rfm: DataFrame, clusters: DataFrame) -> DataFrame:
     return scores.select("*", per_cluster.scalar().alias("clusters"))
 
 
-def _sweep_point(scaled: DataFrame, k: int, restarts: int, seed: int):
-    model, cost = G.fit_kmeans(scaled, k=k, seed=seed, restarts=restarts, parallelism=1)
-    vectors = VectorAssembler(inputCols=G.Z, outputCol="features").transform(scaled)
-    labelled = model.transform(vectors).select("CustomerID", *G.Z, F.col("raw_cluster").alias("Cluster"))
-    n = scaled.count()
+def _silhouette_value(labelled: DataFrame, n: int) -> float:
     sil = (Q.silhouette(labelled) if n <= EXACT_SILHOUETTE_LIMIT
            else Q.approx_silhouette(labelled).select("silhouette"))
-    return k, float(cost), sil.first()["silhouette"]
+    return sil.first()["silhouette"]
 
 
-def k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 11), restarts: int = 3,
-            seed: int = 42) -> DataFrame:
+def k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 11), restarts: int = 10,
+            seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Elbow table (k, inertia, silhouette) for k = 2..10 on standardised RFM.
 
-    Each k is an independent set of MLlib fits over one cached table; the k
-    values run as concurrent Spark jobs. The silhouette is exact up to
-    ``EXACT_SILHOUETTE_LIMIT`` customers and sampled above it.
+    Every (k, restart) pair is an independent MLlib fit over one cached vector
+    table; they run as concurrent Spark jobs and the lowest-cost fit per k is
+    kept. The silhouette is exact up to ``EXACT_SILHOUETTE_LIMIT`` customers
+    and estimated on a deterministic sample above it.
     """
     scaled = G.standardize(customer_rfm(clean(spark, tables_dir))).persist()
+    n = scaled.count()
+    vectors = VectorAssembler(inputCols=G.Z, outputCol="features").transform(scaled).persist()
+    tasks = [(k, seed + i) for k in ks for i in range(restarts)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fits = list(pool.map(lambda t: (t[0], *G.fit_once(vectors, t[0], t[1], 300)), tasks))
+    best = {}
+    for k, cost, model in fits:
+        if k not in best or cost < best[k][0]:
+            best[k] = (cost, model)
+
+    def score(k):
+        labelled = best[k][1].transform(vectors).select("CustomerID", *G.Z, F.col("raw_cluster").alias("Cluster"))
+        return k, float(best[k][0]), _silhouette_value(labelled, n)
+
     with ThreadPoolExecutor(max_workers=3) as pool:
-        rows = list(pool.map(lambda k: _sweep_point(scaled, k, restarts, seed), list(ks)))
+        rows = list(pool.map(score, sorted(best)))
+    vectors.unpersist()
     scaled.unpersist()
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
