@@ -88,6 +88,25 @@ def segment_report(rfm: DataFrame, clusters: DataFrame) -> DataFrame:
     return scores.select("*", per_cluster.scalar().alias("clusters"))
 
 
+def trained_segment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of the trained four-segment k-means: silhouette, Calinski-Harabasz, Davies-Bouldin.
+
+    These are the scores a run reports for its own fitted model (the score
+    jobs over saved centres measure a stored model instead). One row, with the
+    number of customers and of clusters used.
+    """
+    rfm = customer_rfm(clean(spark, tables_dir)).persist()
+    clusters, _, _ = train_segments(rfm)
+    n = clusters.count()
+    sil = (Q.silhouette(clusters) if n <= EXACT_SILHOUETTE_LIMIT
+           else Q.approx_silhouette(clusters).select("silhouette"))
+    return sil.select(
+        "silhouette", Q.calinski_harabasz(clusters).scalar().alias("calinski_harabasz"),
+        Q.davies_bouldin(clusters).scalar().alias("davies_bouldin"),
+        F.lit(n).cast("bigint").alias("customers"),
+        clusters.select(F.count_distinct("Cluster")).scalar().cast("int").alias("clusters"))
+
+
 def _silhouette_value(labelled: DataFrame, n: int) -> float:
     sil = (Q.silhouette(labelled) if n <= EXACT_SILHOUETTE_LIMIT
            else Q.approx_silhouette(labelled).select("silhouette"))
