@@ -91,3 +91,18 @@ def test_top_k_ranks_first_rows(spark):
     df = spark.createDataFrame([(i % 7, str(i)) for i in range(50)], "a long, b string")
     rows = top_k(df, [F.desc("a"), F.asc("b")], 3).collect()
     assert [(r["rank"], r["a"], r["b"]) for r in rows] == [(1, 6, "13"), (2, 6, "20"), (3, 6, "27")]
+
+
+def test_run_saves_all_artifacts_and_reports_missing_ones(spark, data_root, tmp_path):
+    from tillroll.plans.jobs import run_pipeline
+    raw = spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet")
+    wh, models, report = (str(tmp_path / x) for x in ("wh", "models", "report"))
+    first = run_pipeline(spark, raw, wh, models, report).collect()
+    loaded = A.load_artifacts(spark, models)
+    assert set(loaded) == {"scaler", "centres", "rules", "itemsets", "regressor"}
+    assert loaded["centres"].count() == 4
+    again = run_pipeline(spark, raw, wh, models, report).collect()
+    assert first == again  # a rerun replaces and gives the same summary
+    assert spark.read.parquet(f"{wh}/Fact_Sales").count() == first[0]["clean_rows"]
+    with pytest.raises(FileNotFoundError, match="scaler.*regressor"):
+        A.load_artifacts(spark, str(tmp_path / "empty"))

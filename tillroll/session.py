@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for the plans in this package. AQE re-plans joins and
 # coalesces shuffle partitions at runtime; skew-join splitting handles a hot
-# customer or country on a shuffled join.
+# customer or country on a shuffled join. Scan splits and post-shuffle
+# partitions aim at about 256 MB so that tasks stay few but fit in memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ui.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
