@@ -10,7 +10,7 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
-# Eleven invoice lines: an exact repeat (2.50 vs 2.5 compare equal as decimals),
+# Eleven made-up invoice lines for the tests: an exact repeat (2.50 vs 2.5 compare equal as decimals),
 # a trailing-space description, a cancellation, a guest line, a zero quantity,
 # a zero price, a 0.001 price and a customer 0.
 EDGE_LINES = [

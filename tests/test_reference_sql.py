@@ -36,7 +36,7 @@ CASES = [
     (reports.revenue_by_weekday, reports.REVENUE_BY_WEEKDAY_SQL),
     (reports.revenue_by_hour, reports.REVENUE_BY_HOUR_SQL),
     (reports.customer_kpis, reports.CUSTOMER_KPIS_SQL),
-    (reports.country_share_top10, reports.COUNTRY_SHARE_TOP10_SQL),
+    (reports.country_share_of_top_ten, reports.COUNTRY_SHARE_OF_TOP_TEN_SQL),
     (reports.top_countries, reports.TOP_COUNTRIES_SQL),
     (reports.top_products, reports.TOP_PRODUCTS_SQL),
     (reports.customer_ids, reports.CUSTOMER_IDS_SQL),

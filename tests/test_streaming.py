@@ -94,6 +94,7 @@ def test_replayed_epoch_is_applied_once(spark, tmp_path):
 
 def test_export_stream_skips_redelivered_files(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    # Made-up export lines for the test.
     header = b"InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
     line = b"9,A,MUG,1,1/2/2023 9:05,2.5,,United Kingdom"
     files = [

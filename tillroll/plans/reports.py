@@ -50,13 +50,13 @@ SELECT CAST(sum(Monetary) AS DECIMAL(38,3)) AS total_revenue, count(*) AS custom
        avg(CAST(Monetary AS DOUBLE)) AS avg_spend, avg(CAST(Frequency AS DOUBLE)) AS avg_frequency
 FROM rfm""")
 
-COUNTRY_SHARE_TOP10_SQL = with_clean(""",
-top10 AS (
+COUNTRY_SHARE_OF_TOP_TEN_SQL = with_clean(""",
+top_ten AS (
   SELECT country, revenue FROM (
     SELECT c.Country AS country, CAST(sum(f.TotalPrice) AS DECIMAL(38,3)) AS revenue
     FROM fact f JOIN dim_customer c USING (CustomerID) GROUP BY c.Country)
   ORDER BY revenue DESC, country ASC NULLS LAST LIMIT 10)
-SELECT country, revenue, CAST(revenue AS DOUBLE) / sum(CAST(revenue AS DOUBLE)) OVER () AS share FROM top10""")
+SELECT country, revenue, CAST(revenue AS DOUBLE) / sum(CAST(revenue AS DOUBLE)) OVER () AS share FROM top_ten""")
 
 TOP_COUNTRIES_SQL = with_clean("""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, country ASC) AS INTEGER) AS rank, country, revenue
@@ -124,7 +124,7 @@ def customer_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.customer_kpis(customer_rfm(clean(spark, tables_dir)))
 
 
-def country_share_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_share_of_top_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each top-ten country's share of the top-ten revenue."""
     return R.country_share(star_top_countries(spark, tables_dir))
 
