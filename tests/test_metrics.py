@@ -86,3 +86,14 @@ def test_nearest_centre_ties_go_to_lower_cluster(spark):
                                    "CustomerID long, z_recency double, z_frequency double, z_monetary double")
     got = {r["CustomerID"]: (r["Cluster"], r["Segment"]) for r in G.assign_segments(scaled, centres).collect()}
     assert got == {7: (0, "A"), 8: (2, "Segment 2")}
+
+
+def test_customer_directory_marks_unknown(spark):
+    rfm = spark.createDataFrame([(1, 5, 2, 10.0), (2, 9, 1, 3.0)],
+                                "CustomerID long, Recency long, Frequency long, Monetary double")
+    clusters = spark.createDataFrame([(1, 2)], "CustomerID long, Cluster int")
+    names = spark.createDataFrame([(2, "Champions")], "Cluster int, Segment string")
+    got = {r["CustomerID"]: (r["Cluster"], r["Segment"]) for r in G.customer_directory(rfm, clusters, names).collect()}
+    assert got == {1: (2, "Champions"), 2: (None, "Unknown")}
+    empty = spark.createDataFrame([], "CustomerID long, Cluster int")
+    assert {r["Segment"] for r in G.customer_directory(rfm, empty).collect()} == {"Unknown"}

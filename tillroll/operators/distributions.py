@@ -101,15 +101,18 @@ def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10_000)
 
 
 def approx_distinct(df: DataFrame, columns: dict[str, str], exact_below: int = 10_000,
-                    rsd: float = 0.005) -> DataFrame:
-    """Distinct counts: HyperLogLog++ estimates, made exact for small cardinalities.
-
-    A first pass estimates every column with ``approx_count_distinct`` (relative
-    standard deviation ``rsd``). Columns estimated below ``exact_below`` are
-    then counted exactly, which is cheap because their map-side distinct sets
-    are small. ``columns`` maps output name to input column.
+                    lg_config_k: int = 16) -> DataFrame:
+    """Distinct counts: HLL sketch estimates, made exact for small cardinalities.
+
+    A first pass builds one mergeable HLL sketch per column (``2^lg_config_k``
+    buckets; relative standard error about 1.04 / sqrt(2^lg_config_k), 0.4% at
+    the default) and reads its estimate. Columns estimated below
+    ``exact_below`` are then counted exactly, which is cheap because their
+    map-side distinct sets are small. ``columns`` maps output name to input
+    column. Null values are not counted.
     """
-    estimates = df.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in columns.items()]).first()
+    estimates = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(name)
+                         for name, c in columns.items()]).first()
     small = [name for name in columns if estimates[name] < exact_below]
     exact = df.agg(*[F.count_distinct(columns[name]).alias(name) for name in small]).first() if small else None
     values = {name: float(exact[name] if name in small else estimates[name]) for name in columns}

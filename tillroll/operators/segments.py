@@ -95,6 +95,23 @@ def assign_segments(scaled: DataFrame, centres: DataFrame) -> DataFrame:
         segment_name(F.col("_b.label"), F.col("_b.name")).alias("Segment"))
 
 
+def customer_directory(rfm: DataFrame, clusters: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """RFM of every customer with its stored cluster and segment name.
+
+    ``clusters`` is a (CustomerID, Cluster) table such as Customer_Cluster;
+    ``names`` an optional (Cluster, Segment) table. A customer without a stored
+    cluster (or with an empty cluster table) gets the segment name 'Unknown'.
+    """
+    joined = rfm.join(clusters.select("CustomerID", F.col("Cluster").cast("int")), "CustomerID", "left")
+    if names is not None:
+        joined = joined.join(names.select(F.col("Cluster").cast("int"), "Segment"), "Cluster", "left")
+    else:
+        joined = joined.withColumn("Segment", F.lit(None).cast("string"))
+    segment = (F.when(F.col("Cluster").isNull(), F.lit("Unknown"))
+               .otherwise(segment_name(F.col("Cluster"), F.col("Segment"))))
+    return joined.select("CustomerID", "Recency", "Frequency", "Monetary", "Cluster", segment.alias("Segment"))
+
+
 # ------------------------------------------------------------------ summaries
 
 def segment_sizes(assigned: DataFrame) -> DataFrame:
