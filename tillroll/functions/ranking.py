@@ -35,6 +35,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     offsets = sizes.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     local_index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _RECORD_BITS)
+    # One offset row per partition: the broadcast is bounded by the partition count.
     out = (ordered.join(F.broadcast(offsets), "_pid")
            .withColumn(name, F.col("_offset") + local_index + 1)
            .drop("_pid", "_mid", "_offset"))

@@ -49,6 +49,7 @@ def train_segments(rfm: DataFrame, k: int = 4, seed: int = 42, restarts: int = 1
     spark = rfm.sparkSession
     raw = G.polish_assignment(scaled, G.centres_table(spark, model))
     mapping = G.renumber_clusters(rfm, raw)
+    # The id mapping has one row per cluster (k rows), so broadcasting it is bounded.
     clusters = raw.join(F.broadcast(mapping), "raw_cluster").drop("raw_cluster").persist()
     centres = clusters.groupBy("Cluster").agg(*[F.avg(z).alias(z) for z in G.Z])
     scaled.unpersist()
