@@ -34,7 +34,7 @@ from tillroll.schemas import SOURCE_COLUMNS
 Consumer = Callable[[SparkSession, DataFrame, int], None]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -43,7 +43,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def committed_epochs(spark: SparkSession, folder: str) -> DataFrame | None:
     """Epochs whose progress record exists (epoch, hwm)."""
     path = f"{folder}/_progress"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def high_water_mark(spark: SparkSession, folder: str, before_epoch: int):
@@ -57,7 +57,7 @@ def read_committed(spark: SparkSession, folder: str, table: str,
                    before_epoch: int | None = None) -> DataFrame | None:
     """Rows of ``table`` written by committed epochs (before ``before_epoch`` if given)."""
     done = committed_epochs(spark, folder)
-    if done is None or not _exists(spark, f"{folder}/{table}"):
+    if done is None or not path_exists(spark, f"{folder}/{table}"):
         return None
     if before_epoch is not None:
         done = done.where(F.col("epoch") < before_epoch)
@@ -68,10 +68,10 @@ def read_committed(spark: SparkSession, folder: str, table: str,
 def latest_version(spark: SparkSession, folder: str, table: str, before_epoch: int) -> DataFrame | None:
     """The newest committed version of a versioned table written before ``before_epoch``."""
     done = committed_epochs(spark, folder)
-    if done is None or not _exists(spark, f"{folder}/{table}"):
+    if done is None or not path_exists(spark, f"{folder}/{table}"):
         return None
     epochs = [r[0] for r in done.where(F.col("epoch") < before_epoch).select("epoch").collect()]
-    present = [e for e in sorted(epochs, reverse=True) if _exists(spark, f"{folder}/{table}/batch={e}")]
+    present = [e for e in sorted(epochs, reverse=True) if path_exists(spark, f"{folder}/{table}/batch={e}")]
     return spark.read.parquet(f"{folder}/{table}/batch={present[0]}") if present else None
 
 
