@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import as_double, money_sum, month_label
+from tillroll.functions.quantiles import exact_quantiles
 from tillroll.functions.sizing import rows_at_most
 
 RFM = ["Recency", "Frequency", "Monetary"]
@@ -166,21 +167,17 @@ PROBES = [  # profile name and the (Recency, Frequency, Monetary) quantile level
 
 
 def probe_profiles(rfm: DataFrame, centres: DataFrame) -> DataFrame:
-    """Score synthetic customers built from RFM quantiles against the centres."""
-    levels = F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))
-    index = {0.1: 0, 0.5: 1, 0.9: 2}
-    aggs = []
-    for c in RFM:
-        aggs += [F.percentile(as_double(c), levels).alias(f"q_{c}"),
-                 F.avg(as_double(c)).alias(f"mean_{c}"), F.stddev_pop(as_double(c)).alias(f"std_{c}")]
-    stats = rfm.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(name).alias("profile"),
-                 *[F.col(f"q_{c}")[index[q]].alias(c) for c, q in zip(RFM, qs)])
-        for name, qs in PROBES])
-    probes = stats.select(*[f"mean_{c}" for c in RFM], *[f"std_{c}" for c in RFM], F.inline(rows))
-    zs = [_z(F.col(c), F.col(f"mean_{c}"), F.col(f"std_{c}")).alias(z) for c, z in zip(RFM, Z)]
-    scored = with_centres(probes.select("profile", *RFM, *zs), centres)
+    """Score synthetic customers built from RFM quantiles against the centres.
+
+    Quantiles are exact (distributed sort); each probe is scaled with the mean
+    and population std of all customers and gets the nearest centre.
+    """
+    levels = [0.1, 0.5, 0.9]
+    q = {c: dict(zip(levels, exact_quantiles(rfm, c, levels))) for c in RFM}
+    rows = [(name, *[q[c][lv] for c, lv in zip(RFM, qs)]) for name, qs in PROBES]
+    probes = rfm.sparkSession.createDataFrame(rows, "profile string, Recency double, Frequency double, "
+                                                    "Monetary double")
+    scored = with_centres(apply_scaler(probes, scaler_stats(rfm), keep=["profile", *RFM]), centres)
     return scored.select("profile", *RFM, nearest(F.col("_centres"))["label"].alias("predicted_cluster"))
 
 
