@@ -97,3 +97,20 @@ def test_customer_directory_marks_unknown(spark):
     assert got == {1: (2, "Champions"), 2: (None, "Unknown")}
     empty = spark.createDataFrame([], "CustomerID long, Cluster int")
     assert {r["Segment"] for r in G.customer_directory(rfm, empty).collect()} == {"Unknown"}
+
+
+def test_exact_quantiles_match_numpy_across_partitions(spark):
+    import random
+
+    import numpy as np
+
+    from tillroll.functions.quantiles import exact_quantiles_of
+    rng = random.Random(4)
+    rows = [(float(rng.randint(0, 40)), rng.random() if i % 7 else None, None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(6)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles_of(df, ["a", "b", "c"], probs)
+    for i, name in enumerate(["a", "b"]):
+        data = np.array([r[i] for r in rows if r[i] is not None])
+        assert got[name] == pytest.approx(list(np.quantile(data, probs)))
+    assert got["c"] == [None] * len(probs)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import as_double, money_sum, month_label
-from tillroll.functions.quantiles import exact_quantiles
+from tillroll.functions.quantiles import exact_quantiles_of
 from tillroll.functions.sizing import rows_at_most
 
 RFM = ["Recency", "Frequency", "Monetary"]
@@ -173,7 +173,7 @@ def probe_profiles(rfm: DataFrame, centres: DataFrame) -> DataFrame:
     and population std of all customers and gets the nearest centre.
     """
     levels = [0.1, 0.5, 0.9]
-    q = {c: dict(zip(levels, exact_quantiles(rfm, c, levels))) for c in RFM}
+    q = {c: dict(zip(levels, v)) for c, v in exact_quantiles_of(rfm, RFM, levels).items()}
     rows = [(name, *[q[c][lv] for c, lv in zip(RFM, qs)]) for name, qs in PROBES]
     probes = rfm.sparkSession.createDataFrame(rows, "profile string, Recency double, Frequency double, "
                                                     "Monetary double")
