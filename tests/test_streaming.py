@@ -136,3 +136,26 @@ def test_daily_revenue_closes_days_and_drops_late_lines(spark, tmp_path):
     assert days[dt.date(2023, 1, 2)] == Decimal("1.000")  # the late line was not added
     assert days[dt.date(2023, 1, 7)] == Decimal("2.000")
     assert dt.date(2023, 1, 11) not in days  # still open
+
+
+def test_real_lines_in_five_arrivals_equal_batch_cleaning(spark, data_root, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "invoice_lines.parquet"))
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    bounds = raw.approxQuantile("row_order", [0.2, 0.4, 0.6, 0.8], 0.0)
+    edges = [None, *bounds, None]
+    for i in range(5):
+        part = raw
+        if edges[i] is not None:
+            part = part.where(F.col("row_order") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("row_order") <= edges[i + 1])
+        part.orderBy("row_order").coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+        query = CS.run_clean_stream(landing_stream(spark, landing), state, [MonthlyRevenue(state)])
+        query.awaitTermination()
+    want = C.clean_lines(raw)
+    got = CS.clean_lines_table(spark, state).select(*want.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    months = CS.latest_version(spark, state, MonthlyRevenue.table, 1 << 40)
+    assert sorted(months.collect()) == sorted(R.monthly_revenue(want).collect())
