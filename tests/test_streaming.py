@@ -159,3 +159,24 @@ def test_real_lines_in_five_arrivals_equal_batch_cleaning(spark, data_root, tmp_
     assert got.exceptAll(want).count() == 0
     months = CS.latest_version(spark, state, MonthlyRevenue.table, 1 << 40)
     assert sorted(months.collect()) == sorted(R.monthly_revenue(want).collect())
+
+
+def test_real_exports_in_four_arrivals_equal_first_deliveries(spark, data_root, tmp_path):
+    exports = spark.read.parquet(os.path.join(data_root, "sf0.001", "invoice_exports.parquet"))
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    bounds = exports.approxQuantile("export_line_id", [0.25, 0.5, 0.75], 0.0)
+    edges = [None, *bounds, None]
+    for i in range(4):
+        part = exports
+        if edges[i] is not None:
+            part = part.where(F.col("export_line_id") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("export_line_id") <= edges[i + 1])
+        part.orderBy("export_line_id").coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+        stream = (spark.readStream.schema(INVOICE_EXPORTS).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(landing))
+        run_export_stream(stream, state).awaitTermination()
+    want = X.accepted_lines(I.in_first_delivery(X.parse_export_lines(exports), I.delivery_bounds(exports)))
+    got = CS.read_committed(spark, state, "lines")
+    assert got.count() == want.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
