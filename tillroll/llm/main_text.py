@@ -1,8 +1,8 @@
 """Main text of web pages by the best-scoring stretch of the page.
 
-A page is a line of words and tags. Each word scores one, each tag costs the more the
-more often pages with a marked article have it outside that article. One pass over the
-line finds the contiguous stretch with the highest sum. The text is that of the
+A page is a line of words and tags. Each word scores one, or nothing if it stands outside
+the article of a page that marks one. Each tag costs the more the more often pages with a
+marked article have it outside that article. One pass over the line finds the contiguous stretch with the highest sum. The text is that of the
 article, or else the smallest element, around that stretch, without menus, adverts and the like.
 """
 
@@ -98,8 +98,11 @@ def main_text(page: str, costs: dict[str, float]) -> str:
     """The main text of a page, one line for each block; empty if it has none."""
     line = parse(page)
     unseen = max(costs.values(), default=1.0)
-    start, end = best_stretch([costs.get(x[2], unseen) * -1 if x[0] is None else len(x[0].split()) for x in line])
-    paths = [x[1] for x in line[start:end] if x[0] is not None and x[0].strip()]
+    within = [x[0] is not None and bool(x[0].strip()) and any(t in MARKED for _, t in x[1]) for x in line]
+    marked_page = any(within)
+    start, end = best_stretch([-costs.get(x[2], unseen) if x[0] is None else len(x[0].split()) * (w or not marked_page)
+                               for x, w in zip(line, within)])
+    paths = [x[1] for x, w in zip(line[start:end], within[start:end]) if x[0] is not None and x[0].strip() and (w or not marked_page)]
     if not paths:
         return ""
     shared = paths[0]
