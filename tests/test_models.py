@@ -44,6 +44,20 @@ def test_planted_clusters_are_recovered_and_renumbered(spark):
     assert check.where(F.col("n") != F.col("Cluster")).count() == 0
 
 
+def test_clusters_settle_however_many_rounds_it_takes(spark):
+    # Four made-up groups of points and a start within one of them need more than ten rounds.
+    group = F.col("id") % 4
+    points = spark.range(100_000).select(F.col("id").alias("CustomerID"), *(
+        (F.pmod(F.xxhash64("id", F.lit(i)), F.lit(10_000)) / 10_000 + F.when(group == i + 1, 5).otherwise(0)).alias(z)
+        for i, z in enumerate(G.Z))).persist()
+    settled = G.settle_clusters(points, [[0.1 * i, 0.0, 0.0] for i in range(4)])
+    means = settled.groupBy(F.col("raw_cluster").alias("Cluster")).agg(*[F.avg(z).alias(z) for z in G.Z])
+    assert means.count() == 4
+    best = G.with_centres(settled, means, name_col=None).withColumn("best", G.nearest(F.col("_centres")))
+    own = F.filter("_centres", lambda c: c["label"] == F.col("raw_cluster"))
+    assert best.where(G.nearest(own)["d2"] > F.col("best.d2") + 1e-6).count() == 0
+
+
 def planted_clv(spark, n=400):
     rng = random.Random(9)
     rows = []
@@ -104,5 +118,11 @@ def test_run_saves_all_artifacts_and_reports_missing_ones(spark, data_root, tmp_
     again = run_pipeline(spark, raw, wh, models, report).collect()
     assert first == again  # a rerun replaces and gives the same summary
     assert spark.read.parquet(f"{wh}/Fact_Sales").count() == first[0]["clean_rows"]
+    row = first[0]
+    assert sum(row["cluster_counts"].values()) == row["rfm_rows"]
+    assert sum(row["feature_importance"].values()) == pytest.approx(1)
+    assert set(row["cluster_profiles"]) == set(G.RFM) and len(row["probe_predictions"]) == 3
+    assert -1 <= row["silhouette"] <= 1 and row["davies_bouldin"] > 0 and row["calinski_harabasz"] > 0
+    assert len(row["top_rules_examples"]) == min(5, row["rule_count"]) and len(row["holdout_examples"]) == 5
     with pytest.raises(FileNotFoundError, match="scaler.*regressor"):
         A.load_artifacts(spark, str(tmp_path / "empty"))

@@ -84,7 +84,9 @@ def test_replayed_epoch_is_applied_once(spark, tmp_path):
         run(spark, landing, state)
     # Apply the last epoch's batch again, as a restarted query would.
     last = CS.committed_epochs(spark, state).agg(F.max("epoch")).first()[0]
-    batch = CS.clean_line_keys(lines(spark, [r for b in BATCHES for r in b]))
+    arrived = [lines(spark, b).withColumn("_at", F.timestamp_seconds(F.lit(i))) for i, b in enumerate(BATCHES)]
+    keys = CS.clean_line_keys(arrived[0].union(arrived[1]).union(arrived[2]), F.col("_at"))
+    batch = keys.where(F.col("_last") == F.timestamp_seconds(F.lit(len(BATCHES) - 1)))
     CS.CleanLineSink(state, [MonthlyRevenue(state), CustomerRfm(state)])(batch, last)
     want = C.clean_lines(lines(spark, [r for b in BATCHES for r in b]))
     rfm = CS.latest_version(spark, state, CustomerRfm.table, 1 << 40)
@@ -180,3 +182,14 @@ def test_real_exports_in_four_arrivals_equal_first_deliveries(spark, data_root,
     got = CS.read_committed(spark, state, "lines")
     assert got.count() == want.count() > 0
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_files_out_of_order_lose_nothing(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    for i, rows in enumerate(reversed(BATCHES)):
+        drop_file(spark, landing, i, rows)
+        run(spark, landing, state)
+    want = C.clean_lines(lines(spark, [r for b in BATCHES for r in b])).drop("row_order")
+    got = CS.clean_lines_table(spark, state).select(*want.columns)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0

@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import as_double, money_sum, month_label
 from tillroll.functions.quantiles import exact_quantiles_of
-from tillroll.functions.sizing import rows_at_most
 
 RFM = ["Recency", "Frequency", "Monetary"]
 Z = ["z_recency", "z_frequency", "z_monetary"]
-MAX_CENTRES = 10_000
 
 
 # ------------------------------------------------------------------- scaling
@@ -55,9 +53,7 @@ def standardize(rfm: DataFrame) -> DataFrame:
 
 def centres_array(centres: DataFrame, label_col: str = "Cluster",
                   name_col: str | None = "Segment") -> Column:
-    """The centre table as one array<struct> value (scalar subquery), size-checked."""
-    if not rows_at_most(centres, MAX_CENTRES):
-        raise ValueError(f"more than {MAX_CENTRES} centres")
+    """The centre table as one array<struct> value (scalar subquery)."""
     has_name = name_col is not None and name_col in centres.columns
     name = F.col(name_col) if has_name else F.lit(None).cast("string")
     item = F.struct(F.col(label_col).cast("int").alias("label"), name.alias("name"),
@@ -128,12 +124,13 @@ def segment_profiles(rfm: DataFrame, assigned: DataFrame) -> DataFrame:
 def customer_vs_segment(rfm: DataFrame, assigned: DataFrame, profiles: DataFrame) -> DataFrame:
     """Six rows per customer: own R, F, M and the segment averages of its cluster.
 
-    The profile table has one row per cluster; a missing profile falls back to
-    the customer's own values.
+    The profile table has one row per cluster and travels as one array value, so customers
+    aren't shuffled by cluster; a missing profile falls back to the customer's own values.
     """
-    prof = profiles.select("Cluster", *[F.col(c).alias(f"avg_{c}") for c in RFM])
-    joined = (rfm.join(assigned.select("CustomerID", "Cluster"), "CustomerID")
-              .join(prof, "Cluster", "left"))
+    prof = profiles.agg(F.collect_list(F.struct("Cluster", *[F.col(c).alias(f"avg_{c}") for c in RFM]))).scalar()
+    own_segment = F.get(F.filter("_all", lambda p: p["Cluster"] == F.col("Cluster")), F.lit(0))
+    joined = (rfm.join(assigned.select("CustomerID", "Cluster"), "CustomerID").withColumn("_all", prof)
+              .withColumn("_own", own_segment).select("CustomerID", *RFM, *(f"_own.avg_{c}" for c in RFM)))
     rows = []
     for c in RFM:
         own = as_double(c)
@@ -183,10 +180,8 @@ def probe_profiles(rfm: DataFrame, centres: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- k-means
 
-# Convergence: stop when no centre moves more than this (z-space units). A
-# shift of 0.01 in each centre matches a total squared shift of about 1e-4 of
-# the unit feature variance, the usual k-means stopping rule.
-CENTRE_TOLERANCE = 0.01
+# Convergence: stop when no centre moves more than this (z-space units).
+CENTRE_TOLERANCE = 1e-4
 
 
 def fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int):
@@ -214,33 +209,33 @@ def fit_kmeans(scaled: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10
     return model, cost
 
 
-def centres_table(spark, model) -> DataFrame:
-    """Cluster centres of a fitted model as a (Cluster, z_recency, z_frequency, z_monetary) table."""
-    rows = [(i, *[float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
-    return spark.createDataFrame(rows, "Cluster int, z_recency double, z_frequency double, z_monetary double")
+def _centre_array(centres: list[list[float]]) -> Column:
+    return F.array(*(F.struct(F.lit(i).alias("label"), F.lit(None).cast("string").alias("name"),
+                              *(F.lit(x).alias(z) for x, z in zip(c, Z))) for i, c in enumerate(centres)))
 
 
-def polish_assignment(scaled: DataFrame, centres: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """Lloyd rounds until every point is nearest to the mean of its own cluster.
+def settle_clusters(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Moves ``centres`` to the means of their points until no point changes cluster.
 
-    Each round aggregates k cluster means (k rows) and reassigns by projection.
-    Returns (CustomerID, z..., raw_cluster, mean table) with a stable assignment.
+    Every round is one aggregate over ``scaled`` that returns the k means and how many points
+    are now nearer to another centre than to that of the last round. The centres stay plain
+    numbers, so the plan is the same in every round. Returns (CustomerID, z..., raw_cluster), in
+    which every point is nearest to the mean of its own cluster.
     """
-    first = with_centres(scaled.select("CustomerID", *Z), centres, name_col=None)
-    current = first.select("CustomerID", *Z, nearest(F.col("_centres"))["label"]
-                           .alias("raw_cluster")).persist()
-    for _ in range(max_rounds):
-        means = current.groupBy(F.col("raw_cluster").alias("Cluster")).agg(*[F.avg(z).alias(z) for z in Z])
-        moved = with_centres(current, means, name_col=None).select(
-            "CustomerID", *Z, "raw_cluster", nearest(F.col("_centres"))["label"].alias("_new"))
-        moved = moved.persist()
-        changed = moved.where(F.col("_new") != F.col("raw_cluster")).limit(1).count()
-        current.unpersist()
-        current = moved.select("CustomerID", *Z, F.col("_new").alias("raw_cluster")).persist()
-        moved.unpersist()
-        if changed == 0:
+    last = None
+    while True:
+        placed = scaled.select(*Z, _centre_array(centres).alias("_now"), _centre_array(last or centres).alias("_last"))
+        placed = placed.select(*Z, "_now", nearest(F.col("_now")).alias("_best"), nearest(F.col("_last"))["label"].alias("_old"))
+        kept = F.filter("_now", lambda c: c["label"] == F.col("_old"))
+        moved = nearest(kept)["d2"] > F.col("_best.d2") + 1e-9
+        means = placed.groupBy(F.col("_best.label").alias("label")).agg(
+            F.sum(moved.cast("long")).alias("moved"), *[F.avg(z).alias(z) for z in Z]).collect()
+        if last is not None and not sum(r["moved"] for r in means):
             break
-    return current
+        found = {r["label"]: [r[z] for z in Z] for r in means}
+        last, centres = centres, [found.get(i, c) for i, c in enumerate(centres)]
+    return scaled.select("CustomerID", *Z, _centre_array(last).alias("_last")).select(
+        "CustomerID", *Z, nearest(F.col("_last"))["label"].alias("raw_cluster"))
 
 
 def renumber_clusters(rfm: DataFrame, raw: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tillroll.operators import baskets as B
+from tillroll.operators import cluster_quality as Q
 from tillroll.operators import clv as V
 from tillroll.operators import profiling as P
 from tillroll.operators import recommend as RC
@@ -20,6 +20,7 @@ from tillroll.operators.features import clv_dataset, customer_rfm
 from tillroll.plans.baskets import MARKET, MIN_LIFT, MIN_SUPPORT
 from tillroll.plans.cleaning import with_clean
 from tillroll.plans.models import artifact_folder, train_segments, trained_clv, warehouse_folder
+from tillroll.schemas import SOURCE_COLUMNS
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources import artifacts as A
 from tillroll.sources import warehouse as W
@@ -197,7 +198,7 @@ def run_summary_row(raw: DataFrame, tx: DataFrame) -> DataFrame:
 def run_pipeline(spark: SparkSession, raw: DataFrame, warehouse: str, models: str, report: str) -> DataFrame:
     """Clean, load, train segments / spend model / rules, save artifacts and write the run summary.
 
-    Returns the data part of the summary as written. Every table and artifact
+    Returns the summary as written. Every table and artifact
     is replaced, so a rerun on the same input leaves the same state.
     """
     ensure_checkpoint_dir(spark)
@@ -219,30 +220,70 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, warehouse: str, models: st
 
     itemsets, rules = mine_rules(tx, models)
 
-    data = run_summary_row(raw, tx)
-    metrics = V.regression_metrics(scored).select(F.struct("*").alias("s")).scalar()
-    importance = V.feature_importance(spark, regressor).agg(
-        F.collect_list(F.struct("feature", "importance")).alias("a")).scalar()
-    probes = G.probe_profiles(rfm, centres).agg(
-        F.sort_array(F.collect_list(F.struct("*"))).alias("a")).scalar()
-    examples = V.holdout_examples(scored).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("a")).scalar()
-    top = B.top_rules(rules, 5).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("a")).scalar()
-    summary = B.rule_summary(itemsets, rules).select(F.struct("*").alias("s")).scalar()
-    report_row = data.select(F.struct(*data.columns).alias("data"), metrics.alias("regression"),
-                             importance.alias("feature_importance"), probes.alias("probes"),
-                             examples.alias("holdout_examples"), top.alias("top_rules"),
-                             summary.alias("rules"))
-    report_row.coalesce(1).write.mode("overwrite").json(f"{report}/summary")
+    whole = model_summary(run_summary_row(raw, tx), P.cleaning_funnel(raw), rfm, clusters, centres, regressor, scored,
+                          itemsets, rules, B.market_item_sets(tx))
+    whole.coalesce(1).write.mode("overwrite").json(f"{report}/summary")
     for df in (tx, rfm, clv, split, scored, clusters):
         df.unpersist()
     # Read back with the declared schema so decimals are parsed exactly.
-    written = spark.read.schema(StructType([StructField("data", data.schema)])).json(f"{report}/summary")
-    return written.select("data.*")
+    return spark.read.schema(whole.schema).json(f"{report}/summary")
+
+
+def _by_key(df: DataFrame, key: str, value: Column) -> Column:
+    """The few rows of ``df`` as one map value."""
+    return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key).cast("string"), value)))).scalar()
+
+
+def _rows(df: DataFrame, order: str, columns: list[str]) -> Column:
+    """The few rows of ``df`` as one array of structs in ``order``."""
+    ordered = F.sort_array(F.collect_list(F.struct(order, F.struct(*columns).alias("row"))))
+    return df.agg(F.transform(ordered, lambda r: r["row"])).scalar()
+
+
+def model_summary(data: DataFrame, funnel: DataFrame, rfm: DataFrame, clusters: DataFrame, centres: DataFrame, regressor,
+                  scored: DataFrame, itemsets: DataFrame, rules: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """The one row of ``data`` followed by what the run found out about its models and rules."""
+    spark = data.sparkSession
+    removed = {r["stage"]: r["removed"] for r in funnel.collect()}
+    scores = Q.silhouette(clusters).select("silhouette", Q.calinski_harabasz(clusters).scalar().alias("calinski_harabasz"),
+                                           Q.davies_bouldin(clusters).scalar().alias("davies_bouldin")).first()
+    errors, found = V.regression_metrics(scored).first().asDict(), B.rule_summary(itemsets, rules).first()
+    profiles = G.segment_profiles(rfm, clusters).persist()
+    examples = V.holdout_examples(scored)
+    example = RC.recommendation_example(item_sets, B.most_confident_rules(rules))
+    number = lambda x: F.lit(x).cast("double")
+    return data.select(
+        *data.columns[:6],
+        *(F.lit(removed[stage]).cast("bigint").alias(name) for stage, name in (
+            ("has_customer", "removed_missing_customerid"), ("not_cancelled", "removed_cancelled_invoices"),
+            ("clean", "removed_invalid_quantity_or_price"))),
+        *data.columns[6:17], F.lit(len(SOURCE_COLUMNS)).cast("int").alias("num_attributes"), *data.columns[17:],
+        *(number(scores[c]).alias(c) for c in scores.__fields__),
+        *(number(errors[c]).alias(name) for c, name in (("rmse", "rmse"), ("mae", "mae"), ("median_abs_error", "medae"), ("r2", "r2"),
+                                                       ("explained_variance", "explained_variance"), ("smape", "smape"))),
+        F.lit(found["rules"]).cast("bigint").alias("rule_count"), F.lit(found["itemsets"]).cast("bigint").alias("frequent_itemset_count"),
+        *(number(found[c]).alias(name) for c, name in (("avg_support", "avg_rule_support"), ("avg_confidence", "avg_rule_confidence"),
+                                                       ("avg_lift", "avg_rule_lift"), ("max_lift", "max_rule_lift"))),
+        _by_key(G.segment_sizes(clusters), "Cluster", F.col("customers")).alias("cluster_counts"),
+        _by_key(V.feature_importance(spark, regressor), "feature", F.col("importance")).alias("feature_importance"),
+        F.create_map(*(x for c in G.RFM for x in (F.lit(c), _by_key(profiles, "Cluster", F.col(c))))).alias("cluster_profiles"),
+        _rows(G.probe_profiles(rfm, centres), "profile", ["profile", *G.RFM, "predicted_cluster"]).alias("probe_predictions"),
+        _rows(examples, "CustomerID", examples.columns[1:]).alias("holdout_examples"),
+        _rows(B.top_rules(rules, 5), "rank", B.RULE_COLUMNS).alias("top_rules_examples"),
+        example.select(F.struct(*example.columns)).scalar().alias("customer_recommendation_example"))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole batch over the invoice lines and return the whole summary, which is also written as JSON."""
+    models = artifact_folder(spark, tables_dir)
+    return run_pipeline(spark, invoice_lines(spark, tables_dir), warehouse_folder(spark, tables_dir), models, f"{models}/report")
+
+
+DATA_PART = ["raw_rows", "after_dedup", "duplicates_removed", "rows_after_customer_filter", "rows_after_cancellation_filter",
+             "clean_rows", "unique_customers", "unique_products", "unique_invoices", "unique_countries", "total_revenue", "date_min",
+             "date_max", "training_rows", "testing_rows", "rfm_rows", "clv_rows", "missing_customerid_pct", "missing_description_pct"]
 
 
 def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch over the invoice lines in ``tables_dir``; returns the summary's data part."""
-    raw = invoice_lines(spark, tables_dir)
-    wh = warehouse_folder(spark, tables_dir)
-    models = artifact_folder(spark, tables_dir)
-    return run_pipeline(spark, raw, wh, models, f"{models}/report")
+    return run_summary(spark, tables_dir).select(*DATA_PART)

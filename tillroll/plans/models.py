@@ -1,8 +1,9 @@
 """Jobs that train models: k-means segments, the elbow sweep and the spend regressor.
 
-Trained artifacts are saved below the shared work folder, keyed by a
-fingerprint of the input table, so serving jobs (predictions, profiles,
-lookups) load the model trained for that input instead of fitting again.
+Trained artifacts are saved below the shared work folder, in a folder named after
+the input's path, with a fingerprint of the input beside them. Serving jobs
+(predictions, profiles, lookups) load the model while the fingerprint still
+matches and train again once the input has changed.
 """
 
 from __future__ import annotations
@@ -22,17 +23,15 @@ from tillroll.session import ensure_checkpoint_dir, work_path
 from tillroll.sources import artifacts as A
 from tillroll.sources.tables import table_path
 
-EXACT_SILHOUETTE_LIMIT = 20_000
-
 
 def artifact_folder(spark: SparkSession, tables_dir: str) -> str:
     """Where models trained on this input are saved."""
-    return work_path(spark, "models", A.input_fingerprint(spark, table_path(tables_dir, "invoice_lines")))
+    return work_path(spark, "models", A.input_key(spark, table_path(tables_dir, "invoice_lines")))
 
 
 def warehouse_folder(spark: SparkSession, tables_dir: str) -> str:
     """Where warehouse tables built from this input are written."""
-    return work_path(spark, "warehouse", A.input_fingerprint(spark, table_path(tables_dir, "invoice_lines")))
+    return work_path(spark, "warehouse", A.input_key(spark, table_path(tables_dir, "invoice_lines")))
 
 
 # ------------------------------------------------------------------ segments
@@ -46,8 +45,7 @@ def train_segments(rfm: DataFrame, k: int = 4, seed: int = 42, restarts: int = 1
     stats = G.scaler_stats(rfm)
     scaled = G.apply_scaler(rfm, stats, keep=["CustomerID"]).persist()
     model, _ = G.fit_kmeans(scaled, k=k, seed=seed, restarts=restarts)
-    spark = rfm.sparkSession
-    raw = G.polish_assignment(scaled, G.centres_table(spark, model))
+    raw = G.settle_clusters(scaled, [[float(x) for x in c] for c in model.clusterCenters()])
     mapping = G.renumber_clusters(rfm, raw)
     # The id mapping has one row per cluster (k rows), so broadcasting it is bounded.
     clusters = raw.join(F.broadcast(mapping), "raw_cluster").drop("raw_cluster").persist()
@@ -77,14 +75,11 @@ def fit_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_report(rfm: DataFrame, clusters: DataFrame) -> DataFrame:
     """One row: quality scores, cluster sizes and mean unscaled R, F, M per cluster."""
-    n = clusters.count()
-    sil = (Q.silhouette(clusters) if n <= EXACT_SILHOUETTE_LIMIT
-           else Q.approx_silhouette(clusters).select("silhouette"))
     profiles = G.segment_profiles(rfm, clusters).join(G.segment_sizes(clusters), "Cluster")
     per_cluster = profiles.agg(F.sort_array(F.collect_list(F.struct(
         "Cluster", "customers", "Recency", "Frequency", "Monetary"))).alias("clusters"))
-    scores = sil.select(
-        "silhouette", Q.calinski_harabasz(clusters).scalar().alias("calinski_harabasz"),
+    scores = rfm.sparkSession.range(1).select(
+        F.lit(Q.squared_silhouette(clusters)).cast("double").alias("squared_silhouette"), Q.calinski_harabasz(clusters).scalar().alias("calinski_harabasz"),
         Q.davies_bouldin(clusters).scalar().alias("davies_bouldin"))
     return scores.select("*", per_cluster.scalar().alias("clusters"))
 
@@ -98,33 +93,22 @@ def trained_segment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rfm = customer_rfm(clean(spark, tables_dir)).persist()
     clusters, _, _ = train_segments(rfm)
-    n = clusters.count()
-    sil = (Q.silhouette(clusters) if n <= EXACT_SILHOUETTE_LIMIT
-           else Q.approx_silhouette(clusters).select("silhouette"))
-    return sil.select(
-        "silhouette", Q.calinski_harabasz(clusters).scalar().alias("calinski_harabasz"),
+    return spark.range(1).select(
+        F.lit(Q.squared_silhouette(clusters)).cast("double").alias("squared_silhouette"), Q.calinski_harabasz(clusters).scalar().alias("calinski_harabasz"),
         Q.davies_bouldin(clusters).scalar().alias("davies_bouldin"),
-        F.lit(n).cast("bigint").alias("customers"),
+        clusters.select(F.count(F.lit(1))).scalar().alias("customers"),
         clusters.select(F.count_distinct("Cluster")).scalar().cast("int").alias("clusters"))
 
 
-def _silhouette_value(labelled: DataFrame, n: int) -> float:
-    sil = (Q.silhouette(labelled) if n <= EXACT_SILHOUETTE_LIMIT
-           else Q.approx_silhouette(labelled).select("silhouette"))
-    return sil.first()["silhouette"]
-
-
 def k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 11), restarts: int = 10,
             seed: int = 42, parallelism: int = 8) -> DataFrame:
-    """Elbow table (k, inertia, silhouette) for k = 2..10 on standardised RFM.
+    """Elbow table (k, inertia, squared_silhouette) for k = 2..10 on standardised RFM.
 
     Every (k, restart) pair is an independent MLlib fit over one cached vector
     table; they run as concurrent Spark jobs and the lowest-cost fit per k is
-    kept. The silhouette is exact up to ``EXACT_SILHOUETTE_LIMIT`` customers
-    and estimated on a deterministic sample above it.
+    kept. The silhouette uses squared distances, which needs no pairs of customers.
     """
     scaled = G.standardize(customer_rfm(clean(spark, tables_dir))).persist()
-    n = scaled.count()
     vectors = VectorAssembler(inputCols=G.Z, outputCol="features").transform(scaled).persist()
     tasks = [(k, seed + i) for k in ks for i in range(restarts)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -136,17 +120,21 @@ def k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 11), rest
 
     def score(k):
         labelled = best[k][1].transform(vectors).select("CustomerID", *G.Z, F.col("raw_cluster").alias("Cluster"))
-        return k, float(best[k][0]), _silhouette_value(labelled, n)
+        return k, float(best[k][0]), Q.squared_silhouette(labelled)
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         rows = list(pool.map(score, sorted(best)))
     vectors.unpersist()
     scaled.unpersist()
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+    return spark.createDataFrame(rows, "k int, inertia double, squared_silhouette double")
 
 
 # ---------------------------------------------------------------- spend model
 
+def _lines_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    return A.input_fingerprint(spark, table_path(tables_dir, "invoice_lines"))
+
+
 def clv_inputs(spark: SparkSession, tables_dir: str):
     clv = clv_dataset(clean(spark, tables_dir)).persist()
     split = V.holdout_split(clv).persist()
@@ -158,14 +146,16 @@ def train_clv(spark: SparkSession, tables_dir: str):
     ensure_checkpoint_dir(spark)
     clv, split = clv_inputs(spark, tables_dir)
     model = V.fit_clv(V.train_rows(clv, split))
-    A.save_model(model, artifact_folder(spark, tables_dir))
+    folder = artifact_folder(spark, tables_dir)
+    A.save_model(model, folder)
+    A.mark_trained_on(spark, folder, "regressor", _lines_fingerprint(spark, tables_dir))
     return model, clv, split
 
 
 def trained_clv(spark: SparkSession, tables_dir: str):
-    """The saved regressor for this input, trained first if none exists."""
+    """The saved regressor for this input, trained first if there is none or the input has changed."""
     folder = artifact_folder(spark, tables_dir)
-    if A.has_artifact(spark, folder, "regressor"):
+    if A.trained_on(spark, folder, "regressor") == _lines_fingerprint(spark, tables_dir):
         return A.load_model(folder)
     return train_clv(spark, tables_dir)[0]
 

@@ -46,6 +46,14 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def input_key(spark: SparkSession, *paths: str) -> str:
+    """A short hash of where the inputs lie: the same for every delivery to these paths."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    places = [jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+    return hashlib.sha1("|".join(p.getFileSystem(conf).makeQualified(p).toString() for p in places).encode()).hexdigest()[:16]
+
+
 def save_table(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/{name}")
 
@@ -66,6 +74,18 @@ def has_artifact(spark: SparkSession, folder: str, name: str) -> bool:
     return _exists(spark, f"{folder}/{name}")
 
 
+def mark_trained_on(spark: SparkSession, folder: str, name: str, fingerprint: str) -> None:
+    """Note beside artifact ``name`` which state of the input it was made from."""
+    save_table(spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1), folder, f"{name}_input")
+
+
+def trained_on(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The fingerprint noted for artifact ``name``, if any."""
+    if not has_artifact(spark, folder, f"{name}_input"):
+        return None
+    return load_table(spark, folder, f"{name}_input").first()["fingerprint"]
+
+
 def load_artifacts(spark: SparkSession, folder: str) -> dict:
     """Load all artifacts; raise one error naming every missing one."""
     missing = [n for n in TABLE_ARTIFACTS + MODEL_ARTIFACTS if not has_artifact(spark, folder, n)]

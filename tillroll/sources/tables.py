@@ -18,6 +18,10 @@ def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_lines")
 
 
+def invoice_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "invoice_csv")
+
+
 def invoice_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_exports")
 

@@ -2,18 +2,17 @@
 
 The stream keeps one state entry per distinct clean line in Spark's state
 store: a streaming aggregation keyed by every line column (except
-``row_order``) that tracks the smallest and largest ``row_order`` seen for the
-key. Lines arrive in ``row_order``, so a key is new in a micro-batch exactly
-when its smallest ``row_order`` is above the high-water mark of all earlier
-batches; the sink keeps only those keys. This picks the earliest copy even
-when several copies arrive in the same batch.
+``row_order``) that tracks the first and last time at which a copy arrived. All
+rows of a micro-batch arrive at that batch's time, so a key is new exactly when
+both are equal; the sink keeps only those keys. Files may arrive in any order. Of
+copies in one batch the smallest ``row_order`` is kept.
 
 The per-row filters (customer present, not cancelled, positive quantity and
 price) only read key columns, so they run before the state store and keep it
 to clean lines.
 
 The sink is idempotent per epoch: each micro-batch writes ``batch=<epoch>``
-partitions with overwrite and records its high-water mark last. A restarted
+partitions with overwrite and records the epoch last. A restarted
 query replays an unfinished epoch and rewrites the same partitions. Readers
 only take epochs whose progress record exists.
 
@@ -25,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning as C
@@ -41,16 +40,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_epochs(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Epochs whose progress record exists (epoch, hwm)."""
+    """Epochs whose progress record exists."""
     path = f"{folder}/_progress"
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def high_water_mark(spark: SparkSession, folder: str, before_epoch: int):
-    done = committed_epochs(spark, folder)
-    if done is None:
-        return None
-    return done.where(F.col("epoch") < before_epoch).agg(F.max("hwm")).first()[0]
+def commit_epoch(spark: SparkSession, folder: str, epoch: int) -> None:
+    """Write the progress record that makes an epoch's partitions visible."""
+    spark.createDataFrame([(epoch,)], "number long").coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/_progress/epoch={epoch}")
 
 
 def read_committed(spark: SparkSession, folder: str, table: str,
@@ -75,11 +73,21 @@ def latest_version(spark: SparkSession, folder: str, table: str, before_epoch: i
     return spark.read.parquet(f"{folder}/{table}/batch={present[0]}") if present else None
 
 
-def clean_line_keys(raw_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: one row per distinct clean line with first and last ``row_order``."""
+def clean_line_keys(raw_stream: DataFrame, arrived: Column | None = None) -> DataFrame:
+    """Streaming aggregate: one row per distinct clean line with ``_first`` and ``_last``, the times of its copies.
+
+    ``arrived`` is a line's time of arrival, by default that of its micro-batch.
+    """
+    arrived = F.current_timestamp() if arrived is None else arrived
+    rows = C.drop_non_positive(C.drop_cancelled(C.drop_anonymous(raw_stream)))
+    return rows.withColumn("_arrived", arrived).groupBy(*SOURCE_COLUMNS).agg(
+        F.min("row_order").alias("row_order"), F.min("_arrived").alias("_first"), F.max("_arrived").alias("_last"))
+
+
+def clean_line_stream(raw_stream: DataFrame) -> DataFrame:
+    """Clean lines with totals as a stream, without repeats of any earlier line, for queries that go on from there."""
     rows = C.drop_non_positive(C.drop_cancelled(C.drop_anonymous(raw_stream)))
-    return rows.groupBy(*SOURCE_COLUMNS).agg(F.min("row_order").alias("row_order"),
-                                            F.max("row_order").alias("_last"))
+    return C.derive_line_totals(rows.dropDuplicates(SOURCE_COLUMNS))
 
 
 class CleanLineSink:
@@ -91,19 +99,13 @@ class CleanLineSink:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        hwm = high_water_mark(spark, self.folder, epoch)
-        batch = batch.persist()
-        fresh = batch if hwm is None else batch.where(F.col("row_order") > F.lit(hwm))
+        fresh = batch.where(F.col("_first") == F.col("_last"))
         new_lines = C.derive_line_totals(fresh.select("row_order", *SOURCE_COLUMNS))
         new_lines.write.mode("overwrite").parquet(f"{self.folder}/lines/batch={epoch}")
         written = spark.read.parquet(f"{self.folder}/lines/batch={epoch}")
         for consume in self.consumers:
             consume(spark, written, epoch)
-        top = batch.agg(F.max("_last")).first()[0]
-        new_hwm = max([v for v in (hwm, top) if v is not None], default=None)
-        spark.createDataFrame([(epoch, new_hwm)], "epoch long, hwm long").coalesce(1).write.mode(
-            "overwrite").parquet(f"{self.folder}/_progress/epoch={epoch}")
-        batch.unpersist()
+        commit_epoch(spark, self.folder, epoch)
 
 
 def run_clean_stream(raw_stream: DataFrame, folder: str, consumers: list[Consumer] | None = None,
