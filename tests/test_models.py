@@ -45,11 +45,10 @@ def test_planted_clusters_are_recovered_and_renumbered(spark):
 
 
 def test_clusters_settle_however_many_rounds_it_takes(spark):
-    # Four made-up groups of points and a start within one of them need more than ten rounds.
-    group = F.col("id") % 4
-    points = spark.range(100_000).select(F.col("id").alias("CustomerID"), *(
-        (F.pmod(F.xxhash64("id", F.lit(i)), F.lit(10_000)) / 10_000 + F.when(group == i + 1, 5).otherwise(0)).alias(z)
-        for i, z in enumerate(G.Z))).persist()
+    # Made-up points without groups and a start in one corner: 13 rounds.
+    rng = random.Random(4)
+    points = spark.createDataFrame([(i, *(rng.random() * 10 for _ in G.Z)) for i in range(300)],
+                                   "CustomerID long, z_recency double, z_frequency double, z_monetary double").persist()
     settled = G.settle_clusters(points, [[0.1 * i, 0.0, 0.0] for i in range(4)])
     means = settled.groupBy(F.col("raw_cluster").alias("Cluster")).agg(*[F.avg(z).alias(z) for z in G.Z])
     assert means.count() == 4
