@@ -9,7 +9,6 @@ aligned, and the alignment within the band decides.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,15 +22,17 @@ from tillroll.llm.shared import pieces, texts
 #: Q-grams of 8 bytes are compared as 64-bit numbers.
 Q = 8
 #: ASCII characters other than letters and digits separate words, whatever they are.
-BETWEEN = re.compile(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+BETWEEN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 #: Items longer than this many bytes are looked for in overlapping parts of this length.
 PART = 400
 #: Bytes of benchmark text that are broadcast at a time; a larger benchmark takes more passes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+#: Shared q-grams that are looked at together, and counters that bands share in a first count.
+TOGETHER, COUNTERS = 1 << 22, 1 << 20
 
 
 def normalized(text: bytes) -> bytes:
-    return BETWEEN.sub(b" ", text.lower()).strip()
+    return b" ".join(text.lower().translate(BETWEEN).split())
 
 
 def qgrams(text: bytes) -> np.ndarray:
@@ -44,18 +45,25 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """The q-grams of some parts of items, sorted, with the part and position of each."""
+    """The distinct q-grams of some parts of items, sorted; those from ``first[i]`` up to ``first[i + 1]`` are gram i's places."""
     items: list[int]
     parts: list[bytes]
     budget: np.ndarray
     grams: np.ndarray
+    first: np.ndarray
     part: np.ndarray
     position: np.ndarray
     slots: np.ndarray
 
     @property
-    def band(self) -> int:
-        return int(self.budget.max()) + 1
+    def band(self) -> np.ndarray:
+        """How many diagonals a band of each part has; an alignment within the budget stays in two neighbouring bands."""
+        return self.budget + 1
+
+    @property
+    def bound(self) -> np.ndarray:
+        """How many q-grams of each part a text within the budget shares at least."""
+        return np.array([len(p) for p in self.parts]) - Q + 1 - self.budget * Q
 
 
 def build_index(items: list[tuple[int, bytes]], edits: float) -> Index | None:
@@ -70,30 +78,54 @@ def build_index(items: list[tuple[int, bytes]], edits: float) -> Index | None:
     position, order = np.concatenate([np.arange(len(g)) for g in found]), np.argsort(grams, kind="stable")
     slots = np.zeros(1 << 22, dtype=bool)
     slots[_slot(grams)] = True
+    distinct, first = np.unique(grams[order], return_index=True)
     return Index([i for i, _ in cut], [t for _, t in cut], np.minimum((lengths * edits).astype(int), (lengths - Q) // Q),
-                 grams[order], part[order], position[order], slots)
+                 distinct, np.append(first, len(grams)), part[order], position[order], slots)
 
 
 def candidates(index: Index, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(part, first diagonal) of the bands in ``text`` that share enough q-grams with a part."""
-    grams = qgrams(text)
+    """(part, first diagonal) of the pairs of neighbouring bands in ``text`` that share enough q-grams with a part.
+
+    Bands are counted twice: first in counters that several bands may share, which never counts
+    too few, then exactly for the few bands that can still reach their part's bound.
+    """
+    grams, band, bound = qgrams(text), index.band, index.bound
     at = np.flatnonzero(index.slots[_slot(grams)])
-    first = np.searchsorted(index.grams, grams[at], "left")
-    times = np.searchsorted(index.grams, grams[at], "right") - first
-    entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-    part = index.part[entry]
-    diagonal = np.repeat(at, times) - index.position[entry] + PART
-    key, count = np.unique(part * np.int64(1 << 40) + diagonal // index.band, return_counts=True)
+    gram = np.minimum(np.searchsorted(index.grams, grams[at]), len(index.grams) - 1)
+    real = index.grams[gram] == grams[at]
+    at, gram = at[real], gram[real]
+    times = index.first[gram + 1] - index.first[gram]
+    upto = np.cumsum(times)
+    edges = np.unique(np.searchsorted(upto, np.arange(0, upto[-1] + TOGETHER, TOGETHER), "right")) if len(at) else []
+
+    def bands() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for a, b in zip(edges, edges[1:]):
+            n = times[a:b]
+            place = np.repeat(index.first[gram[a:b]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            part = index.part[place]
+            yield part, (np.repeat(at[a:b], n) - index.position[place] + PART) // band[part]
+
+    counters = np.zeros(COUNTERS, dtype=np.int64)
+    for part, number in bands():
+        counters += np.bincount((part * 7919 + number) % COUNTERS, minlength=COUNTERS)
+    most = counters + np.maximum(np.roll(counters, 1), np.roll(counters, -1))
+    left = [np.empty(0, np.int64)]
+    for part, number in bands():
+        able = most[(part * 7919 + number) % COUNTERS] >= bound[part]
+        left.append(part[able] << 40 | number[able])
+    key, count = np.unique(np.concatenate(left), return_counts=True)
     if not len(key):
         return key, key
-    here = np.concatenate([key, key - 1])
-    here = np.unique(here)
-    pad = lambda k: np.where(key[np.minimum(np.searchsorted(key, k), len(key) - 1)] == k,
-                             count[np.minimum(np.searchsorted(key, k), len(key) - 1)], 0)
-    lengths = np.array([len(p) for p in index.parts])
+
+    def counted(keys: np.ndarray) -> np.ndarray:
+        found = np.minimum(np.searchsorted(key, keys), len(key) - 1)
+        return np.where(key[found] == keys, count[found], 0)
+
+    here = np.unique(np.concatenate([key, key - 1]))
     part = (here + 1) >> 40
-    enough = pad(here) + pad(here + 1) >= lengths[part] - Q + 1 - index.budget[part] * Q
-    return part[enough], (here[enough] - (part[enough] << 40)) * index.band - PART
+    enough = counted(here) + counted(here + 1) >= bound[part]
+    part, here = part[enough], here[enough]
+    return part, (here - (part << 40)) * band[part] - PART
 
 
 def edits_in_bands(part: bytes, regions: np.ndarray) -> np.ndarray:
@@ -113,18 +145,19 @@ def edits_in_bands(part: bytes, regions: np.ndarray) -> np.ndarray:
 
 def search(index: Index, documents: list[bytes]) -> list[tuple[int, int, int, float]]:
     """(document, item, edits, share of the part that is unchanged) for each document and item that match."""
-    gap = PART + 2 * index.band
+    gap = PART + 2 * int(index.band.max())
     starts = np.cumsum([gap, *(len(d) + gap for d in documents)])
     text = b"\0" * gap + (b"\0" * gap).join(documents) + b"\0" * gap
     part, diagonal = candidates(index, text)
     letters, best = np.frombuffer(text, np.uint8), {}
     for p in np.unique(part):
         at = np.maximum(diagonal[part == p], 0)
-        width = len(index.parts[p]) + 2 * index.band - 1
+        band = int(index.band[p])
+        width = len(index.parts[p]) + 2 * band - 1
         for some in np.array_split(at, len(at) // 4096 + 1):
             edits = edits_in_bands(index.parts[p], letters[np.minimum(some[:, None] + np.arange(width), len(letters) - 1)])
             for a, e in zip(some[edits <= index.budget[p]], edits[edits <= index.budget[p]]):
-                document = int(np.searchsorted(starts, a + index.band + len(index.parts[p]) // 2, "right")) - 1
+                document = int(np.searchsorted(starts, a + band + len(index.parts[p]) // 2, "right")) - 1
                 key = document, index.items[p]
                 best[key] = min(best.get(key, (1 << 30, 0.0)), (int(e), 1 - e / len(index.parts[p])))
     return [(*k, *v) for k, v in best.items()]
