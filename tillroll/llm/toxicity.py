@@ -12,7 +12,7 @@ document's highest window and fitting the network to those windows.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +27,9 @@ WIDTH, HIDDEN, TRIPLES = 4, 8, 4096
 #: Words that a fixed number of training texts share get a vector of their own.
 SHARED_BY = 3
 #: Windows that share one set of arrays.
-BATCH = 2048
+BATCH = 512
+#: Training documents whose windows are looked at together.
+TOGETHER = 256
 #: How strongly the vectors of words and triples are held to their first values, so that single labels aren't learnt by heart.
 HOLD = 30.0
 
@@ -134,60 +136,70 @@ class Network:
 
 def cut(documents: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Distinct words, all overlapping windows as word numbers (window by time, padded) and each window's document."""
-    split = [d.lower().split() for d in documents]
-    number = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words))}
-    lengths = np.array([len(words) for words in split], dtype=np.int64)
-    flat = np.fromiter((number[w] for words in split for w in words), np.int64, lengths.sum())
-    flat = np.append(flat, np.full(WINDOW, len(number)))
+    number: defaultdict[bytes, int] = defaultdict()
+    number.default_factory = number.__len__
+    split = [np.fromiter(map(number.__getitem__, d.lower().split()), np.int32) for d in documents]
+    lengths = np.array([len(words) for words in split], dtype=np.int32)
+    flat = np.concatenate([*split, np.full(WINDOW, len(number), dtype=np.int32)])
     times = np.where(lengths > 0, np.maximum(1, -(-(lengths - WINDOW) // STEP) + 1), 0)
     owner = np.repeat(np.arange(len(split)), times)
-    begin = (np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)) * STEP
-    at = begin[:, None] + np.arange(WINDOW)
-    first = (np.cumsum(lengths) - lengths)[owner]
-    windows = np.where(at < lengths[owner][:, None], flat[np.minimum(first[:, None] + at, len(flat) - 1)], len(number))
+    begin = ((np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)) * STEP).astype(np.int32)
+    first = (np.cumsum(lengths) - lengths)[owner].astype(np.int32)
+    windows = flat[np.minimum((first + begin)[:, None] + np.arange(WINDOW, dtype=np.int32), len(flat) - 1)]
+    windows[(lengths[owner] - begin)[:, None] <= np.arange(WINDOW)] = len(number)
     return list(number), windows, owner
 
 
-def highest(network: Network, documents: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Log odds of each document's highest window (without words: those of the ``level`` alone), and that window."""
+def highest(network: Network, documents: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """Log odds of each document's highest window (without words: those of the ``level`` alone), and that window's words."""
     words, windows, owner = cut(documents)
-    best, which = np.full(len(documents), network.weights["level"][0], np.float64), np.full(len(documents), -1)
+    best, found = np.full(len(documents), network.weights["level"][0], np.float64), [b""] * len(documents)
     if words:
         table, _ = network.inputs(words)
         odds = np.concatenate([network.forward(table, windows[i:i + BATCH].T)[0] for i in range(0, len(windows), BATCH)])
         order = np.lexsort((odds, owner))
         last = order[np.append(np.diff(owner[order]) > 0, True)]
-        best[owner[last]], which[owner[last]] = odds[last], last
-    return best, which, words, windows
+        best[owner[last]] = odds[last]
+        for document, window in zip(owner[last].tolist(), windows[last]):
+            found[document] = b" ".join(words[i] for i in window[window < len(words)])
+    return best, found
+
+
+def weighed_words(documents: list[bytes], labels: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Words that enough documents share, and how much each speaks for label 1; the first number is that of all other words."""
+    counts: Counter[bytes] = Counter()
+    for text in documents:
+        counts.update(set(text.lower().split()))
+    known = dict(sorted((w, n) for w, n in counts.items() if n >= SHARED_BY))
+    counts = Counter(w for text, label in zip(documents, labels) if label for w in known.keys() & text.lower().split())
+    toxic = np.array([counts[w] for w in known])
+    clean = np.array(list(known.values())) - toxic
+    odds = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
+    return list(known), np.append(0, odds * (toxic + clean) / (toxic + clean + 10)).astype(np.float32)
 
 
 def train(documents: list[bytes], labels: np.ndarray, rounds: int = 5) -> Network:
     """A network fitted to the highest windows of the labelled ``documents``, found anew in each round."""
-    counts = {1: Counter(), 0: Counter()}
-    for text, label in zip(documents, labels):
-        counts[int(label)].update(set(text.lower().split()))
-    known = [w for w, n in (counts[0] + counts[1]).items() if n >= SHARED_BY]
-    toxic, clean = (np.array([counts[k][w] for w in known]) for k in (1, 0))
-    odds = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
-    prior = np.append(0, odds * (toxic + clean) / (toxic + clean + 10)).astype(np.float32)
+    known, prior = weighed_words(documents, labels)
     network = Network({w: i + 1 for i, w in enumerate(known)}, prior)
     rng = np.random.default_rng(0)
     first = {k: v.copy() for k, v in network.weights.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in first.items()} for _ in range(2))
     step = 0
     for turn in range(rounds if len(documents) else 0):
-        _, which, words, windows = highest(network, documents)
-        usable = np.flatnonzero(which >= 0)
+        found = [w for i in range(0, len(documents), TOGETHER) for w in highest(network, documents[i:i + TOGETHER])[1]]
+        words, windows, owner = cut(found)
+        usable = np.arange(len(windows))
         for _ in range(max(2, 2000 // max(1, len(usable)))):
             rng.shuffle(usable)
             for some in np.array_split(usable, len(usable) // 128 + 1):
                 if not len(some):
                     continue
-                numbers, local = np.unique(windows[which[some]], return_inverse=True)
+                numbers, local = np.unique(windows[some], return_inverse=True)
                 local = local.reshape(len(some), WINDOW).T
                 own = [words[i] for i in numbers if i < len(words)]
                 step += 1
-                for k, g in network.slopes(own, np.minimum(local, len(own)), labels[some]).items():
+                for k, g in network.slopes(own, np.minimum(local, len(own)), labels[owner[some]]).items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
                     change = mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-5)
@@ -205,9 +217,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     empty texts get the network's base rate. Rows without a label teach nothing. Null and
     repeated ids are scored like others. Without labels every score is the same.
     """
-    rows = (labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-            .filter("label IN (0, 1)").orderBy(F.xxhash64("text"), "label").limit(sample).collect())
-    network = train([r["text"].encode() for r in rows], np.array([r["label"] for r in rows], dtype=np.float32))
+    known = (labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
+             .filter("label IN (0, 1)").orderBy(F.xxhash64("text"), "label").limit(sample))
+    pairs = [(r["text"].encode(), r["label"]) for r in known.collect()]
+    network = train([t for t, _ in pairs], np.array([k for _, k in pairs], dtype=np.float32))
     sent = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
