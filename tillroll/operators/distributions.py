@@ -17,6 +17,15 @@ def long_format(df: DataFrame, columns: list[str], key: str = "metric", value: s
     return df.select(F.inline(pairs))
 
 
+def _with_stats(values: DataFrame, stats: DataFrame, names: list[str]) -> DataFrame:
+    """``values`` with the columns ``names`` of their metric's row in ``stats``.
+
+    The few rows travel as one map value, so no metric's values gather in one task as in a join.
+    """
+    by_metric = stats.agg(F.map_from_entries(F.collect_list(F.struct("metric", F.struct(*names))))).scalar()
+    return values.withColumn("_stats", F.element_at(by_metric, F.col("metric"))).select(*values.columns, "_stats.*")
+
+
 def histogram(df: DataFrame, columns: list[str], bins: int = 40) -> DataFrame:
     """Equal-width histogram per column: (metric, bin, lo, hi, count), empty bins included.
 
@@ -29,7 +38,7 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 40) -> DataFrame:
     stats = values.groupBy("metric").agg(F.min("v").alias("lo_v"), F.max("v").alias("hi_v"))
     width = (F.col("hi_v") - F.col("lo_v")) / F.lit(float(bins))
     raw_bin = F.floor((F.col("v") - F.col("lo_v")) / width).cast("int")
-    binned = values.join(stats, "metric").select(
+    binned = _with_stats(values, stats, ["lo_v", "hi_v"]).select(
         "metric", F.when(width == 0, F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1))).alias("bin"))
     counts = binned.groupBy("metric", "bin").agg(F.count(F.lit(1)).alias("count"))
     skeleton = stats.select("metric", "lo_v", width.alias("w"),
@@ -78,7 +87,7 @@ def density_curves(df: DataFrame, columns: list[str], points: int = 200, bins: i
         F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
         F.min("v").alias("lo_v"), F.max("v").alias("hi_v"))
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    tagged = values.join(stats.select("metric", "lo_v", "hi_v", "h"), "metric")
+    tagged = _with_stats(values, stats, ["lo_v", "hi_v", "h"])
     sums = tagged.mapInPandas(_kernel_sums(points), "metric string, point int, ksum double") \
         .groupBy("metric", "point").agg(F.sum("ksum").alias("ksum"))
     grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
