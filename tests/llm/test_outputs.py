@@ -111,6 +111,17 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_main_text_beside_marked_teasers(spark):
+    """Made-up pages: most mark their main text, one marks only its teasers."""
+    teaser = "<article><h3>More</h3><p>see this too</p></article>"
+    body = "<p>one two three four five six</p><p>seven eight nine ten eleven twelve</p>"
+    rows = [(0, f"<body>{teaser}<div>{body}</div>{teaser}{teaser}</body>")]
+    rows += [(i, f"<body><div>menu {i}</div><article><h1>Title</h1><p>text of page {i}</p></article></body>") for i in range(1, 40)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {0: "one two three four five six\nseven eight nine ten eleven twelve"} | {
+        i: f"Title\ntext of page {i}" for i in range(1, 40)}
+
+
 def test_best_stretch_against_all_stretches():
     rng = random.Random(7)
     for _ in range(200):

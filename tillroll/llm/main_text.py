@@ -1,9 +1,10 @@
 """Main text of web pages by the best-scoring stretch of the page.
 
-A page is a line of words and tags. Each word scores one, or nothing if it stands outside
-the article of a page that marks one. Each tag costs the more the more often pages with a
-marked article have it outside that article. One pass over the line finds the contiguous stretch with the highest sum. The text is that of the
-article, or else the smallest element, around that stretch, without menus, adverts and the like.
+A page is a line of words and tags. Each word scores between a half and one, each tag has a
+cost. Pages with a marked article teach both: words score the more, and tags cost the less, the
+more often their like stands within that article. One pass over the line finds the contiguous
+stretch with the highest sum. That is the main text, without menus, adverts and the like. Marks
+don't count in the search, because pages also mark teasers as articles.
 """
 
 from __future__ import annotations
@@ -36,15 +37,15 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget"}
 #: These mark the main text; a page header is aside unless it stands within one.
 MARKED = {"article", "main"}
-#: Tag names that get a cost of their own, the most frequent first; others cost as much as a tag never seen.
-MOST_TAGS = 500
+#: Tags and kinds of words that get a weight of their own, the most frequent first; others weigh as much as those never seen.
+MOST_KINDS = 2000
 
 
 def parse(page: str) -> list[tuple]:
     """The page as a line of ``(text, path)`` and ``(None, path, tag)``.
 
-    ``path`` holds the open elements as (position in the page, tag), the outermost first.
-    Elements that are aside are left out with all they hold, but for their start tag.
+    ``path`` holds the tags of the open elements, the outermost first. An element that is
+    aside is left out with all it holds; the tag ``"div aside"`` stands for a whole ``div``.
     """
     line, path, at, hidden = [], (), 0, 0
 
@@ -59,22 +60,26 @@ def parse(page: str) -> list[tuple]:
             continue
         tag = tag.lower()
         if end:
-            depth = next((d for d in range(len(path) - 1, -1, -1) if path[d][1] == tag), None)
+            depth = next((d for d in range(len(path) - 1, -1, -1) if path[d] == tag), None)
             if depth is not None:
+                if hidden == depth + 1:
+                    path, hidden = path[:depth], 0
+                    continue
                 path = path[:depth]
                 hidden = min(hidden, depth + 1) if hidden <= depth else 0
         if not hidden:
             line.append((None, path, "/" * bool(end) + tag))
         if end or tag in VOID or rest.endswith("/") and tag not in ASIDE:
             continue
-        if tag == "p" and path and path[-1][1] == "p":
+        if tag == "p" and path and path[-1] == "p":
             path = path[:-1]
-        path = (*path, (found.start(), tag))
-        inside = any(t in MARKED for _, t in path)
+        path = (*path, tag)
+        inside = any(t in MARKED for t in path)
         names = {w for n in NAMES.findall(rest) for w in re.split(r"[\s_\-\"']+", n.lower())} if rest else set()
         if not hidden and tag not in MARKED | {"body", "html"} and (
                 tag in ASIDE or names & ASIDE_NAMES or not inside and (tag == "header" or "header" in names)):
             hidden = len(path)
+            line[-1] = (None, line[-1][1], f"{tag} aside")
         if tag in RAW:
             close = re.compile(f"</{tag}", re.I).search(page, at)
             at = close.start() if close else len(page)
@@ -94,52 +99,54 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return found
 
 
-def main_text(page: str, costs: dict[str, float]) -> str:
+def kind(x: tuple) -> str:
+    """What the weight of an item of the line goes by: the tag, or for words the element right around them."""
+    return x[2] if x[0] is None else f"{x[1][-1] if x[1] else ''} words"
+
+
+def main_text(page: str, weights: dict[str, float]) -> str:
     """The main text of a page, one line for each block; empty if it has none."""
     line = parse(page)
-    unseen = max(costs.values(), default=1.0)
-    within = [x[0] is not None and bool(x[0].strip()) and any(t in MARKED for _, t in x[1]) for x in line]
-    marked_page = any(within)
-    start, end = best_stretch([-costs.get(x[2], unseen) if x[0] is None else len(x[0].split()) * (w or not marked_page)
-                               for x, w in zip(line, within)])
-    paths = [x[1] for x, w in zip(line[start:end], within[start:end]) if x[0] is not None and x[0].strip() and (w or not marked_page)]
-    if not paths:
-        return ""
-    shared = paths[0]
-    for path in paths:
-        shared = shared[:next((d for d, (a, b) in enumerate(zip(shared, path)) if a != b), min(len(shared), len(path)))]
-    marked = [d for d, (_, tag) in enumerate(shared) if tag in MARKED]
-    around = shared[:marked[-1] + 1] if marked else shared
-    if around and around[-1][1] not in ("body", "html"):
-        line = [x for x in line if x[1][:len(around)] == around]
-    else:
-        line = line[start:end]
+    unseen = min(weights.values(), default=-1.0)
+    start, end = best_stretch([weights.get(kind(x), unseen) if x[0] is None else len(x[0].split()) * weights.get(kind(x), 1.0)
+                               for x in line])
     blocks = [""]
-    for x in line:
+    for x in line[start:end]:
         if x[0] is not None:
             blocks[-1] += x[0]
         elif x[2] == "br":
             blocks[-1] += " "
-        elif x[2].lstrip("/") not in INLINE:
+        elif x[2].removesuffix(" aside").lstrip("/") not in INLINE:
             blocks.append("")
     return "\n".join(b for b in (" ".join(unescape(b).split()) for b in blocks) if b)
 
 
-def tag_costs(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
-    """What each tag costs, from all pages that mark an article: log odds of standing outside it, 0.01 at least."""
+def weigh(kind: str, inside: int, n: int) -> float:
+    """The weight of a kind that stands ``inside`` of ``n`` times within an article.
+
+    Words score a half and half that share. Tags cost the log odds of standing outside, 0.01 at least.
+    """
+    if kind.endswith(" words"):
+        return (1 + (inside + 1) / (n + 1)) / 2
+    return -max(0.01, log((n - inside + 1) / (inside + 1)))
+
+
+def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
+    """What each tag and each kind of word weighs, from all pages that mark an article."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, bool]] = Counter()
         for batch in pieces(batches):
             for page in batch["html"].to_pylist():
-                counts.update((x[2], any(t in MARKED for _, t in x[1])) for x in parse(page) if x[0] is None)
-        yield pa.record_batch([pa.array([t for t, _ in counts], pa.string()), pa.array([i for _, i in counts], pa.bool_()),
-                               pa.array(counts.values(), pa.int64())], ["tag", "inside", "n"])
+                for x in parse(page):
+                    counts[kind(x), any(t in MARKED for t in x[1])] += 1 if x[0] is None else len(x[0].split())
+        yield pa.record_batch([pa.array([k for k, _ in counts], pa.string()), pa.array([i for _, i in counts], pa.bool_()),
+                               pa.array(counts.values(), pa.int64())], ["kind", "inside", "n"])
 
     rows = (pages.select(F.col(html_col).alias("html")).filter(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
-            .mapInArrow(count, "tag string, inside boolean, n long").groupBy("tag")
+            .mapInArrow(count, "kind string, inside boolean, n long").groupBy("kind")
             .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "tag").limit(MOST_TAGS).collect())
-    return {r["tag"]: max(0.01, log((r["n"] - r["inside"] + 1) / (r["inside"] + 1))) for r in rows}
+            .orderBy(F.desc("n"), "kind").limit(MOST_KINDS).collect())
+    return {r["kind"]: weigh(r["kind"], r["inside"], r["n"]) for r in rows}
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -148,7 +155,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     Character references are decoded, white space within a block becomes one blank and blocks
     are joined by line feeds. Null and empty pages have an empty text.
     """
-    sent = pages.sparkSession.sparkContext.broadcast(tag_costs(pages, html_col))
+    sent = pages.sparkSession.sparkContext.broadcast(learn_weights(pages, html_col))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
