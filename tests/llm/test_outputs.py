@@ -122,6 +122,22 @@ def test_main_text_beside_marked_teasers(spark):
         i: f"Title\ntext of page {i}" for i in range(1, 40)}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="layout no-sidebar"><article><p>one two</article></div>', "one two"),
+    ('<div class="site menu"><ul class="nav"><li>Home</ul><article><p>one two</article></div>', "one two"),
+    ('<form id="page"><div class="sidebar"><main><p>one two</main></div></form>', "one two"),
+    ('<article><p class="notice">Closed today<p>one two<p>three</article>', "one two\nthree"),
+    ('<article><p class="notice"><b>Closed today<h2>one two</h2>three</article>', "one two\nthree"),
+    ('<article><ul><li class="ad">Buy<li>one two</ul></article>', "one two"),
+    ('<article><p>one two</p><div class="comments"><article>Great post!</article></div></article>', "one two"),
+    ('<head><title>Head</title><body><p>one two', "one two"),
+    ('<div class="menu"><div>Home</div></div><p>one two</p><aside>More', "one two")])
+def test_what_is_aside(page, text):
+    """Made-up pages; all tags cost next to nothing, so only what is aside is missing."""
+    kinds = {main_text.kind(x) for x in main_text.parse(page)}
+    assert main_text.main_text(page, {k: -0.01 for k in kinds if not k.endswith(" words")}) == text
+
+
 def test_best_stretch_against_all_stretches():
     rng = random.Random(7)
     for _ in range(200):

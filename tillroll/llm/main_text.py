@@ -30,7 +30,13 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements within a line of text; all others begin and end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Elements that are never main text, and words of class, id or role that say the same of any element.
+#: Start tags that end an open element whose own end tag was left out.
+ENDED_BY = {"p": {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dd", "div", "dl", "dt", "fieldset", "figcaption",
+                  "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol", "p",
+                  "pre", "search", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"},
+            "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr", "tbody", "tfoot"},
+            "th": {"td", "th", "tr", "tbody", "tfoot"}, "tr": {"tr", "tbody", "tfoot"}, "option": {"option", "optgroup"}, "head": {"body"}}
+#: Elements that are never main text, and names in class, id or role that say the same of any element.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", *RAW}
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "contentinfo", "cookie", "cookies", "consent", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
@@ -46,44 +52,60 @@ def parse(page: str) -> list[tuple]:
 
     ``path`` holds the tags of the open elements, the outermost first. An element that is
     aside is left out with all it holds; the tag ``"div aside"`` stands for a whole ``div``.
+    An element around a marked article is not aside, whatever its name, unless it stands within
+    an article itself: articles in there are comments and the like.
     """
-    line, path, at, hidden = [], (), 0, 0
-
-    def text(upto: int) -> None:
-        if upto > at and not hidden:
-            line.append((page[at:upto], path))
+    line, path, at = [], (), 0
+    #: Open elements that look aside: depth, place in the line, and whether they are around an article.
+    asides: list[list] = []
+
+    def leave(depth: int) -> bool:
+        """Closes the elements from ``depth`` on; whether the outermost of them was aside."""
+        nonlocal path
+        path, dropped = path[:depth], False
+        while asides and asides[-1][0] >= depth:
+            outer, start, around = asides.pop()
+            if around:
+                line[start] = (None, line[start][1], line[start][2].removesuffix(" aside"))
+            else:
+                del line[start + 1:]
+                dropped = outer == depth
+        return dropped
 
     while found := MARKUP.search(page, at):
-        text(found.start())
+        if found.start() > at:
+            line.append((page[at:found.start()], path))
         at, (end, tag, rest) = found.end(), found.groups()
         if not tag:
             continue
         tag = tag.lower()
         if end:
             depth = next((d for d in range(len(path) - 1, -1, -1) if path[d] == tag), None)
-            if depth is not None:
-                if hidden == depth + 1:
-                    path, hidden = path[:depth], 0
-                    continue
-                path = path[:depth]
-                hidden = min(hidden, depth + 1) if hidden <= depth else 0
-        if not hidden:
-            line.append((None, path, "/" * bool(end) + tag))
-        if end or tag in VOID or rest.endswith("/") and tag not in ASIDE:
+            if depth is None or not leave(depth):
+                line.append((None, path, "/" + tag))
+            continue
+        if tag not in INLINE:
+            while (depth := next((d for d in range(len(path) - 1, -1, -1) if path[d] not in INLINE), None)) is not None \
+                    and tag in ENDED_BY.get(path[depth], ()):
+                leave(depth)
+        line.append((None, path, tag))
+        if tag in VOID or rest.endswith("/") and tag not in ASIDE:
             continue
-        if tag == "p" and path and path[-1] == "p":
-            path = path[:-1]
+        if tag in MARKED:
+            for aside in asides:
+                aside[2] = aside[2] or "article" not in path[:aside[0]]
+        elif tag not in ("body", "html"):
+            names = {w for n in NAMES.findall(rest) for w in n.lower().strip("\"'").split()} if rest else set()
+            if tag in ASIDE or names & ASIDE_NAMES or (tag == "header" or "header" in names) and not MARKED.intersection(path):
+                asides.append([len(path), len(line) - 1, False])
+                line[-1] = (None, path, f"{tag} aside")
         path = (*path, tag)
-        inside = any(t in MARKED for t in path)
-        names = {w for n in NAMES.findall(rest) for w in re.split(r"[\s_\-\"']+", n.lower())} if rest else set()
-        if not hidden and tag not in MARKED | {"body", "html"} and (
-                tag in ASIDE or names & ASIDE_NAMES or not inside and (tag == "header" or "header" in names)):
-            hidden = len(path)
-            line[-1] = (None, line[-1][1], f"{tag} aside")
         if tag in RAW:
             close = re.compile(f"</{tag}", re.I).search(page, at)
             at = close.start() if close else len(page)
-    text(len(page))
+    if at < len(page):
+        line.append((page[at:], path))
+    leave(0)
     return line
 
 
