@@ -138,6 +138,15 @@ def test_what_is_aside(page, text):
     assert main_text.main_text(page, {k: -0.01 for k in kinds if not k.endswith(" words")}) == text
 
 
+def test_rare_tags_share_a_weight(spark, monkeypatch):
+    """Made-up pages with elements of their own within the article, more than get a weight of their own."""
+    monkeypatch.setattr(main_text, "MOST_KINDS", 8)
+    rows = [(i, f"<body><div>x</div><article><p>one</p><p>two</p><x-{i}>three</x-{i}></article></body>") for i in range(40)]
+    rows += [(99, "<body><div>x</div><x-1>one two</x-1><x-2>three four</x-2><x-new>five six</x-new></body>")]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string"))
+    assert found.filter("page_id = 99").first().text == "one two\nthree four\nfive six"
+
+
 def test_best_stretch_against_all_stretches():
     rng = random.Random(7)
     for _ in range(200):

@@ -43,8 +43,9 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget"}
 #: These mark the main text; a page header is aside unless it stands within one.
 MARKED = {"article", "main"}
-#: Tags and kinds of words that get a weight of their own, the most frequent first; others weigh as much as those never seen.
+#: Tags and kinds of words that get a weight of their own, the most frequent first. All other tags share one, as do all other words.
 MOST_KINDS = 2000
+OTHER_TAGS, OTHER_WORDS = "*", "* words"
 
 
 def parse(page: str) -> list[tuple]:
@@ -129,9 +130,9 @@ def kind(x: tuple) -> str:
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The main text of a page, one line for each block; empty if it has none."""
     line = parse(page)
-    unseen = min(weights.values(), default=-1.0)
-    start, end = best_stretch([weights.get(kind(x), unseen) if x[0] is None else len(x[0].split()) * weights.get(kind(x), 1.0)
-                               for x in line])
+    other_tags, other_words = weights.get(OTHER_TAGS, -1.0), weights.get(OTHER_WORDS, 1.0)
+    start, end = best_stretch([weights.get(kind(x), other_tags) if x[0] is None else
+                               len(x[0].split()) * weights.get(kind(x), other_words) for x in line])
     blocks = [""]
     for x in line[start:end]:
         if x[0] is not None:
@@ -154,21 +155,36 @@ def weigh(kind: str, inside: int, n: int) -> float:
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
-    """What each tag and each kind of word weighs, from all pages that mark an article."""
+    """What each tag and each kind of word weighs, from all pages that mark an article.
+
+    Where every tag has a weight of its own, tags never seen cost as much as the dearest.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, bool]] = Counter()
         for batch in pieces(batches):
             for page in batch["html"].to_pylist():
                 for x in parse(page):
                     counts[kind(x), any(t in MARKED for t in x[1])] += 1 if x[0] is None else len(x[0].split())
+        for (k, inside), n in list(counts.items()):
+            counts[OTHER_WORDS if k.endswith(" words") else OTHER_TAGS, inside] += n
         yield pa.record_batch([pa.array([k for k, _ in counts], pa.string()), pa.array([i for _, i in counts], pa.bool_()),
                                pa.array(counts.values(), pa.int64())], ["kind", "inside", "n"])
 
     rows = (pages.select(F.col(html_col).alias("html")).filter(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
             .mapInArrow(count, "kind string, inside boolean, n long").groupBy("kind")
             .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "kind").limit(MOST_KINDS).collect())
-    return {r["kind"]: weigh(r["kind"], r["inside"], r["n"]) for r in rows}
+            .orderBy(F.col("kind").isin(OTHER_TAGS, OTHER_WORDS).desc(), F.desc("n"), "kind").limit(MOST_KINDS + 2).collect())
+    counts = {r["kind"]: (r["inside"], r["n"]) for r in rows}
+    others = {k: counts.pop(k) for k in (OTHER_TAGS, OTHER_WORDS) if k in counts}
+    weights = {k: weigh(k, *c) for k, c in counts.items()}
+    for other, (inside, n) in others.items():
+        own = [c for k, c in counts.items() if k.endswith(" words") == (other == OTHER_WORDS)]
+        inside, n = inside - sum(i for i, _ in own), n - sum(m for _, m in own)
+        if n:
+            weights[other] = weigh(other, inside, n)
+        elif other == OTHER_TAGS:
+            weights[other] = min(weights.values())
+    return weights
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
