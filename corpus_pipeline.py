@@ -18,7 +18,7 @@ from tillroll.sources.tables import read_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below one half for toxicity."""
-    scored = toxicity.score_toxicity(docs, labelled_fold(spark, tables_dir))
+    scored = toxicity.score_toxicity(docs, labelled_fold(spark, tables_dir), hash_col="text_hash")
     return scored.filter("toxicity < 0.5").select(*docs.columns)
 
 

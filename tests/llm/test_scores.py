@@ -109,6 +109,15 @@ def test_gradient_of_the_network():
 
 
 # Insults and neutral words are placeholders made up for this test.
+def test_copies_take_no_room_in_the_training_sample(spark, monkeypatch):
+    seen = []
+    plain = toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: seen.extend(texts) or plain(texts, labels, rounds=1))
+    docs = spark.createDataFrame([(f"made up text {i}", i % 2) for i in range(5)] * 20, "text string, toxic int")
+    toxicity.score_toxicity(docs, docs, sample=5)
+    assert sorted(seen) == [f"made up text {i}".encode() for i in range(5)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]

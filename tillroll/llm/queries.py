@@ -51,16 +51,17 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Texts with a toxicity label, without the fifth of the documents that is held out."""
+    """Texts with their hash and toxicity label, without the fifth of the documents that is held out."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").dropna()
-    texts = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    texts = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     return texts.join(labels, "doc_id").filter(remainder(5) != 0)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is to be labelled toxic."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = toxicity.score_toxicity(documents, labelled_fold(spark, tables_dir))
+    scored = toxicity.score_toxicity(documents, labelled_fold(spark, tables_dir), hash_col="text_hash")
     return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

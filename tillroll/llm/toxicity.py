@@ -209,17 +209,26 @@ def train(documents: list[bytes], labels: np.ndarray, rounds: int = 5) -> Networ
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", sample: int = 3000) -> DataFrame:
+                   label_col: str = "toxic", sample: int = 3000, hash_col: str | None = None) -> DataFrame:
     """``docs`` with ``toxicity`` between 0 and 1, which replaces a column of that name.
 
-    The network learns from ``labelled`` (text and a 0 or 1 label), from ``sample`` of its rows
-    at most, picked by a hash of the text. Every word of every document is scored. Null and
+    The network learns from ``labelled`` (text and a 0 or 1 label), from ``sample`` of its texts
+    at most, picked by a hash of the text; copies with the same label count once.
+    ``hash_col`` names a column of ``labelled`` with that hash (xxhash64), if it has one: where
+    ``labelled`` is a join, texts outside the sample then don't take part in it. Every word of every document is scored. Null and
     empty texts get the network's base rate. Rows without a label teach nothing. Null and
     repeated ids are scored like others. Without labels every score is the same.
     """
-    known = (labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-             .filter("label IN (0, 1)").orderBy(F.xxhash64("text"), "label").limit(sample))
-    pairs = [(r["text"].encode(), r["label"]) for r in known.collect()]
+    known = (labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"),
+                             (F.col(hash_col) if hash_col else F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))).alias("hash"))
+             .filter("label IN (0, 1)"))
+    # Only places are compared at first: the lowest of every partition come to the driver, and texts would fill it.
+    places = known.select("hash", "label").distinct().orderBy("hash", "label").limit(sample).collect()
+    pairs = []
+    if places:
+        last, label = places[-1]
+        chosen = known.filter(F.col("hash") <= last).filter((F.col("hash") < last) | (F.col("label") <= label))
+        pairs = [(r["text"].encode(), r["label"]) for r in chosen.distinct().orderBy("hash", "label", "text").collect()]
     network = train([t for t, _ in pairs], np.array([k for _, k in pairs], dtype=np.float32))
     sent = docs.sparkSession.sparkContext.broadcast(network)
 
