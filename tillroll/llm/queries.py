@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (decontaminate, exact_dedup, hidden_markov, main_text, mixing, sharding, simhash, token_files,
-                          toxicity, url_filter)
+from tillroll.llm import (alignment, decontaminate, exact_dedup, hidden_markov, main_text, mixing, repeats, sharding, simhash,
+                          token_files, toxicity, url_filter)
 from tillroll.session import fresh_path
 from tillroll.sources.tables import read_table
 
@@ -18,6 +18,7 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
+PIECES = "piece_bpe_32k.model"
 
 
 def remainder(divisor: int) -> Column:
@@ -101,3 +102,15 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document."""
     return sharding.assign_shards(read_table(spark, tables_dir, "documents"), SHARDS).select("doc_id", "shard")
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stays without passages of 100 bytes that occur earlier, with a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie to each other in every document."""
+    model = Path(os.environ["TOKENIZER_DIR"], PIECES).read_bytes()
+    return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_definition(), model)

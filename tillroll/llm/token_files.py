@@ -39,6 +39,17 @@ FREQUENT, GAIN = 32, 0.03
 KNOWN_CHUNKS = 400_000
 
 
+UNEVEN, BREAKS = re.compile(r"\s \S|\S \s|^\s|\s$|  "), re.compile(r"(?<=\S)(?= \S)")
+
+
+def stretches_of(text: str) -> list[str]:
+    """``text`` cut before each single blank between two other characters."""
+    if UNEVEN.search(text):
+        return BREAKS.split(text)
+    first, *rest = text.split(" ")
+    return [first, *map(" ".__add__, rest)]
+
+
 class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit numbers.
 
@@ -46,22 +57,13 @@ class Encoder:
     each stretch up to the next such blank has the same ids wherever it occurs and is encoded once.
     """
 
-    uneven = re.compile(r"\s \S|\S \s|^\s|\s$|  ")
-    breaks = re.compile(r"(?<=\S)(?= \S)")
-
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def chunks(self, text: str) -> list[str]:
-        if self.uneven.search(text):
-            return self.breaks.split(text)
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
-
     def encode(self, documents: list[str]) -> list[bytes]:
-        cut = [self.chunks(d) for d in documents]
+        cut = [stretches_of(d) for d in documents]
         if len(self.known) > KNOWN_CHUNKS:
             self.known.clear()
         new = list(set(chain.from_iterable(cut)) - self.known.keys())
