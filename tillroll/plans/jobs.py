@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.order import in_fixed_order
+from tillroll.functions.ranking import with_global_position
 from tillroll.operators import baskets as B
 from tillroll.operators import cluster_quality as Q
 from tillroll.operators import clv as V
@@ -21,10 +23,11 @@ from tillroll.plans.baskets import MARKET, MIN_LIFT, MIN_SUPPORT
 from tillroll.plans.cleaning import with_clean
 from tillroll.plans.models import artifact_folder, train_segments, trained_clv, warehouse_folder
 from tillroll.schemas import SOURCE_COLUMNS
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import ensure_checkpoint_dir, work_path
 from tillroll.sources import artifacts as A
 from tillroll.sources import warehouse as W
-from tillroll.sources.tables import invoice_lines, profile_requests, saved_rules, segment_model
+from tillroll.sources.csv_source import parse_csv_files
+from tillroll.sources.tables import invoice_csv, invoice_lines, profile_requests, saved_rules, segment_model, table_path
 
 
 WAREHOUSE_LOAD_SQL = with_clean("""
@@ -99,7 +102,8 @@ def mine_rules(tx: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     itemsets = B.frequent_itemsets(baskets, MIN_SUPPORT).persist()
     rules = B.association_rules(itemsets, baskets.count(), MIN_LIFT)
     A.save_table(itemsets, folder, "itemsets")
-    A.save_table(rules, folder, "rules")
+    A.save_table(in_fixed_order(rules.persist(), "antecedents", "consequents"), folder, "rules")
+    rules.unpersist()
     baskets.unpersist()
     itemsets.unpersist()
     return A.load_table(spark, folder, "itemsets"), A.load_table(spark, folder, "rules")
@@ -195,16 +199,18 @@ def run_summary_row(raw: DataFrame, tx: DataFrame) -> DataFrame:
         m["CustomerID"].alias("missing_customerid_pct"), m["Description"].alias("missing_description_pct"))
 
 
-def run_pipeline(spark: SparkSession, raw: DataFrame, warehouse: str, models: str, report: str) -> DataFrame:
+def run_pipeline(spark: SparkSession, raw: DataFrame, warehouse: str, models: str, report: str,
+                 all_pairs: bool = True) -> DataFrame:
     """Clean, load, train segments / spend model / rules, save artifacts and write the run summary.
 
     Returns the summary as written. Every table and artifact
-    is replaced, so a rerun on the same input leaves the same state.
+    is replaced, so a rerun on the same input leaves the same state. The silhouette compares all pairs of customers,
+    or with ``all_pairs`` off a fixed sample with all, whose cost grows with the customers alone.
     """
     ensure_checkpoint_dir(spark)
     tx = clean_lines(raw).persist()
     load_warehouse(tx, warehouse)
-    rfm = W.read_table(spark, warehouse, "Customer_RFM").persist()
+    rfm = in_fixed_order(W.read_table(spark, warehouse, "Customer_RFM"), "CustomerID").persist()
 
     clusters, stats, centres = train_segments(rfm)
     W.write_table(rfm.join(clusters.select("CustomerID", "Cluster"), "CustomerID"), warehouse, "Customer_Cluster")
@@ -215,13 +221,13 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, warehouse: str, models: st
     split = V.holdout_split(clv).persist()
     regressor = V.fit_clv(V.train_rows(clv, split))
     A.save_model(regressor, models)
-    scored = V.predict_clv(V.test_rows(clv, split), regressor, "predicted").withColumn(
+    scored = V.predict_clv(in_fixed_order(V.test_rows(clv, split), "CustomerID"), regressor, "predicted").withColumn(
         "actual", F.col("FutureSpend").cast("double")).persist()
 
     itemsets, rules = mine_rules(tx, models)
 
     whole = model_summary(run_summary_row(raw, tx), P.cleaning_funnel(raw), rfm, clusters, centres, regressor, scored,
-                          itemsets, rules, B.market_item_sets(tx))
+                          itemsets, rules, B.market_item_sets(tx), Q.silhouette if all_pairs else Q.approx_silhouette)
     whole.coalesce(1).write.mode("overwrite").json(f"{report}/summary")
     for df in (tx, rfm, clv, split, scored, clusters):
         df.unpersist()
@@ -241,11 +247,11 @@ def _rows(df: DataFrame, order: str, columns: list[str]) -> Column:
 
 
 def model_summary(data: DataFrame, funnel: DataFrame, rfm: DataFrame, clusters: DataFrame, centres: DataFrame, regressor,
-                  scored: DataFrame, itemsets: DataFrame, rules: DataFrame, item_sets: DataFrame) -> DataFrame:
+                  scored: DataFrame, itemsets: DataFrame, rules: DataFrame, item_sets: DataFrame, silhouette=Q.silhouette) -> DataFrame:
     """The one row of ``data`` followed by what the run found out about its models and rules."""
     spark = data.sparkSession
     removed = {r["stage"]: r["removed"] for r in funnel.collect()}
-    scores = Q.silhouette(clusters).select("silhouette", Q.calinski_harabasz(clusters).scalar().alias("calinski_harabasz"),
+    scores = silhouette(clusters).select("silhouette", Q.calinski_harabasz(clusters).scalar().alias("calinski_harabasz"),
                                            Q.davies_bouldin(clusters).scalar().alias("davies_bouldin")).first()
     errors, found = V.regression_metrics(scored).first().asDict(), B.rule_summary(itemsets, rules).first()
     profiles = G.segment_profiles(rfm, clusters).persist()
@@ -273,10 +279,10 @@ def model_summary(data: DataFrame, funnel: DataFrame, rfm: DataFrame, clusters:
         example.select(F.struct(*example.columns)).scalar().alias("customer_recommendation_example"))
 
 
-def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, tables_dir: str, all_pairs: bool = True) -> DataFrame:
     """Run the whole batch over the invoice lines and return the whole summary, which is also written as JSON."""
     models = artifact_folder(spark, tables_dir)
-    return run_pipeline(spark, invoice_lines(spark, tables_dir), warehouse_folder(spark, tables_dir), models, f"{models}/report")
+    return run_pipeline(spark, invoice_lines(spark, tables_dir), warehouse_folder(spark, tables_dir), models, f"{models}/report", all_pairs)
 
 
 DATA_PART = ["raw_rows", "after_dedup", "duplicates_removed", "rows_after_customer_filter", "rows_after_cancellation_filter",
@@ -286,4 +292,26 @@ DATA_PART = ["raw_rows", "after_dedup", "duplicates_removed", "rows_after_custom
 
 def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch over the invoice lines in ``tables_dir``; returns the summary's data part."""
-    return run_summary(spark, tables_dir).select(*DATA_PART)
+    return run_summary(spark, tables_dir, all_pairs=False).select(*DATA_PART)
+
+
+def run_csv_files(files: DataFrame, folder: str) -> DataFrame:
+    """The whole batch from whole CSV files (file_id, file_name, content) to the run summary, everything written below ``folder``.
+
+    The summary's data part comes after ``files`` and ``rejected_records``. Records that are no invoice lines are set aside in
+    ``rejected`` with their file, number and reason. The others have the order of ``file_id`` and of their place in the file.
+    """
+    spark = files.sparkSession
+    A.save_table(parse_csv_files(files), folder, "records")
+    parsed = A.load_table(spark, folder, "records")
+    A.save_table(parsed.where("reason IS NOT NULL").select("file_name", "record_no", "reason"), folder, "rejected")
+    raw = with_global_position(parsed.where("reason IS NULL"), [F.col("file_id"), F.col("record_no")], "row_order").select(
+        "row_order", *SOURCE_COLUMNS)
+    found = run_pipeline(spark, raw, f"{folder}/warehouse", f"{folder}/models", f"{folder}/report", all_pairs=False)
+    rejected = A.load_table(spark, folder, "rejected").count()
+    return found.select(F.lit(files.count()).cast("bigint").alias("files"), F.lit(rejected).cast("bigint").alias("rejected_records"), *DATA_PART)
+
+
+def run_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch over the archived CSV files; returns the summary's data part."""
+    return run_csv_files(invoice_csv(spark, tables_dir), work_path(spark, "csv_run", A.input_key(spark, table_path(tables_dir, "invoice_csv"))))
