@@ -77,7 +77,9 @@ def test_near_groups(documents):
     assert sorted((str(r.doc_id), r.fingerprint, str(r.component_id)) for r in found) == expected
     stay = keep_one_of_each_group(df)
     assert stay.columns == df.columns
-    assert {r.doc_id for r in stay.collect()} - {None} == set(least.values())
+    kept = [r.doc_id for r in stay.collect()]
+    assert set(kept) - {None} == set(least.values())
+    assert len(kept) == len({group[p] for p in prints.values()})  # repeated rows and rows without an id count as well
 
 
 @pytest.mark.parametrize("crowd", [1, 64])

@@ -20,14 +20,13 @@ def definition() -> str:
 def test_token_files_round_trip(spark, definition, monkeypatch):
     monkeypatch.setattr(token_files, "SHARD_IDS", 500)
     rng = random.Random(5)
-    odd = [None, "", " ", "  a  b ", "\n a", "a \u00a0 b\u2003c", "it's <|endoftext|> 12 34", "日本語 \x1c x", "a" * 5000, "tab\tend "]
+    odd = [None, "", " ", "  a  b ", "\n a", "a \u00a0 b\u2003c", "it's <|endoftext|> 12 34", "a<|endoftext|>b <|endoftext|>",  "日本語 \x1c x", "a" * 5000, "tab\tend "]
     rows = [(i, t, 1) for i, t in enumerate(odd)] + [(None, "no id", 1), (3, "twice", 1)]
     rows += [(i, " ".join(rng.choices(["word", "other", "thing,", "end.\nNew"], k=200)), 1) for i in range(20, 60)]
     path = tempfile.mkdtemp() + "/files"
     token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string, part int").repartition(3), path, definition, 2)
     found = token_files.read_token_files(spark, path).orderBy("start").collect()
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     expected = [(i, [*plain.encode(t or "", add_special_tokens=False).ids, 2])
                 for i, t, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0], r[1] or ""))]
     assert [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in found] == expected
@@ -83,9 +82,10 @@ def test_sources_come_near_their_targets(spark):
     for source in ("a", "b", "c", None):
         own = [r for r in found if r.source == source]
         assert own[0].source_size == sum(r.size for r in own)
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 60
-    assert all(r.taken == r.copies * r.size <= 3 * r.size for r in found)
-    assert total - 60 <= sum(r.taken for r in found) <= total
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 2
+        assert sum(0 < r.taken % r.size for r in own if r.size) <= 2
+    assert all(r.taken <= 3 * r.size and abs(r.taken - r.copies * r.size) <= r.size / 2 for r in found)
+    assert total - 8 <= sum(r.taken for r in found) <= total
     again = mixing.mix_sources(docs.repartition(7)).select("doc_id", "source", "mix.*").collect()
     assert sorted(map(str, again)) == sorted(map(str, found))
     assert mixing.mix_sources(docs.limit(0)).count() == 0

@@ -81,13 +81,13 @@ def test_benchmark_passages(spark):
     benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, ""), (52, "a b"), (0, items[0])], "item_id long, text string")
     found = sorted((str(r.doc_id), r.item_id) for r in find_benchmark(docs, benchmark).collect())
     assert found == [("1", 0), ("2", 1), ("7", 3), ("7", 3), ("7", 4), ("8", 20), ("None", 5)]
-    assert sorted(str(r.doc_id) for r in drop_contaminated(docs, benchmark).collect()) == ["3", "4", "5", "6", "None"]
+    assert sorted(str(r.doc_id) for r in drop_contaminated(docs, benchmark).collect()) == ["3", "4", "5", "6"]
     assert find_benchmark(docs, benchmark.limit(0)).count() == find_benchmark(docs.limit(0), benchmark).count() == 0
 
 
 def test_gradient_of_the_network():
     texts = [b"one two three", b"two bad words here", b"x"]
-    network = toxicity.Network({b"two": 1, b"bad": 2}, np.array([0, 0.1, 1]))
+    network = toxicity.Network({b"two": 1, b"bad": 2})
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
     words, windows, _ = toxicity.cut(texts)
     labels = np.array([0.0, 1.0, 0.0])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import pieces, texts
+from tillroll.llm.shared import numbered, pieces, texts
 
 #: Q-grams of 8 bytes are compared as 64-bit numbers.
 Q = 8
@@ -198,8 +198,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, id
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, id_col: str = "doc_id",
-                      **columns) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found; rows without an id stay."""
-    hits = find_benchmark(docs, benchmark, edits, id_col, **columns).select(id_col).distinct()
-    return docs.join(hits, id_col, "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, **columns) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item is found, each judged by its own text. ``columns`` are those of ``find_benchmark``."""
+    rows = numbered(docs)
+    hits = find_benchmark(rows, benchmark, edits, **columns | {"id_col": "__row"}).select("__row").distinct()
+    return rows.join(hits, "__row", "left_anti").drop("__row")

@@ -167,15 +167,34 @@ def encode(docs: DataFrame, frequent: dict[bytes, int], counts: np.ndarray) -> D
                                  "logs double, inner_logs double, rare array<binary>")
 
 
-def train(encoded: DataFrame, share: np.ndarray, rounds: int = 3, first_documents: int = 2000) -> Model:
+def frequent_words(words: DataFrame) -> list[tuple[bytes, int, int]]:
+    """(word, symbol, n) of the most frequent words, ``FREQUENT`` at most, by falling ``n``.
+
+    Counts fall in steps of about one in a hundred, and whole steps are taken. So no task sends words that aren't used.
+    """
+    step = F.floor(F.log2("n") * 64)
+    left, least = FREQUENT, None
+    for number, kinds in sorted(map(tuple, words.groupBy(step).count().collect()), reverse=True):
+        if kinds > left:
+            break
+        left, least = left - kinds, number
+    found = words.filter(step >= least).select("word", "symbol", "n").collect() if least is not None else []
+    return sorted(((bytes(w), s, n) for w, s, n in found), key=lambda x: (-x[2], x[0]))
+
+
+def train(encoded: DataFrame, share: np.ndarray, rounds: int = 3, first_documents: int = 2000, first_tokens: int = 2_000_000) -> Model:
     """Baum-Welch over ``encoded.symbols``.
 
-    Random states settle on ``first_documents`` documents; then each of ``rounds`` rounds
+    Random states settle on ``first_documents`` documents or ``first_tokens`` tokens at most; then each of ``rounds`` rounds
     counts over all documents.
     """
     rng = np.random.default_rng(0)
-    sample = encoded.select("place", "symbols").orderBy(F.xxhash64("place")).limit(first_documents).select("symbols")
-    sequences = [np.frombuffer(r[0], np.int32) for r in sample.collect()]
+    draw = F.xxhash64("place")
+    drawn = encoded.select(draw.alias("draw"), "n_tokens").orderBy("draw").limit(first_documents).collect()
+    room = np.cumsum([r["n_tokens"] for r in drawn]) <= first_tokens
+    last = max((r["draw"] for r, fits in zip(drawn, room) if fits), default=None)
+    sample = encoded.filter(draw <= last).select("symbols").collect() if last is not None else []
+    sequences = [np.frombuffer(r[0], np.int32) for r in sample]
     model = smoothed(np.ones(STATES), 50 * np.eye(STATES) + 1,
                      1e6 * share[:, None] * rng.lognormal(0, 0.5, (SYMBOLS, STATES)), share)
     for _ in range(20 if sequences else 0):
@@ -220,17 +239,17 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     ends = docs.filter("NOT held_out").count()
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = total + ends, kinds + (ends > 0)
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = {bytes(r["word"]): i for i, r in enumerate(top)}
-    counts = np.array([r["n"] for r in top] + [ends], dtype=np.int64)
+    top = frequent_words(words)
+    frequent = {word: i for i, (word, _, _) in enumerate(top)}
+    counts = np.array([n for _, _, n in top] + [ends], dtype=np.int64)
 
     tokens, members = np.zeros(SYMBOLS), np.zeros(SYMBOLS)
     for symbol, n, kind in words.groupBy("symbol").agg(F.sum("n"), F.count("*")).collect():
         tokens[symbol], members[symbol] = n, kind
-    for i, r in enumerate(top[:OWN]):
-        tokens[r["symbol"]] -= r["n"]
-        members[r["symbol"]] -= 1
-        tokens[i] = r["n"]
+    for i, (_, symbol, n) in enumerate(top[:OWN]):
+        tokens[symbol] -= n
+        members[symbol] -= 1
+        tokens[i] = n
     tokens[END] = ends
     share = (tokens + 1) / (tokens + 1).sum()
     inner = np.where(np.arange(SYMBOLS) // OWN == 1, np.log10(tokens + members + 1), 0.0)

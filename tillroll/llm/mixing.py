@@ -55,11 +55,17 @@ def _finish(copy: Column | int) -> Column:
     return (F.lit(copy) * F.col("source_size") + F.col("upto")) / F.col("target")
 
 
+def _part(copy: Column | int) -> Column:
+    """How many words of a row's copy are within the source's target: all, some of the last one, or none."""
+    before = F.lit(copy) * F.col("source_size") + F.col("upto") - F.col("words")
+    return F.least(F.col("words"), F.greatest(F.lit(0), F.floor("target") - before)).cast("long")
+
+
 def _end_of_mix(queues: DataFrame, budget: float, most: int) -> tuple | None:
     """(finish, key, id, size) of the first copy that the budget has no room for, or None."""
     order = ["finish", "key", "id", "size"]
     line = stored(queues.filter("target > 0 and words > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
-                  .select(_finish(F.col("copy")).alias("finish"), "key", "id", "size", "words")
+                  .select(_finish(F.col("copy")).alias("finish"), "key", "id", "size", _part(F.col("copy")).alias("words")).filter("words > 0")
                   .repartitionByRange(*order).sortWithinPartitions(*order)
                   .withColumn("part", F.spark_partition_id()), "mixing_line")
     spent = 0
@@ -80,8 +86,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
 
     The sources, in code point order with null last, weigh ``weights`` in turn. They share
     as many words as ``docs`` has; no source gets more than ``most`` times its size.
-    ``copies`` says how often the mix takes the document, ``taken`` how many words that is.
-    Documents are taken whole, so a source misses its target by about one document. A null
+    ``taken`` says how many words the mix takes of the document, repeats counted. The last document of a source is taken in
+    part, so that the source has its target to the word. ``copies`` is the nearest number of whole documents. A null
     text has no words. Rows with the same source, id and size are placed together. The
     driver holds one total for each source. A column ``mix`` of ``docs`` is replaced.
     """
@@ -97,18 +103,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
     shares = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], sum(sizes), most) if sizes else []
     goals = spark.createDataFrame([(s, n, t) for (s, n), t in zip(sources, shares)],
                                   "goal string, source_size long, target double")
-    queues = stored(_queues(units).join(F.broadcast(goals), F.col("source").eqNullSafe(F.col("goal"))).drop("goal"),
+    queues = stored(_queues(units).join(goals, F.col("source").eqNullSafe(F.col("goal"))).drop("goal"),
                     "mixing_queues")
     end = _end_of_mix(queues, sum(sizes), most)
-    copies = F.lit(0)
+    taken = F.lit(0)
     for copy in range(most):
         here = F.struct(_finish(copy).alias("finish"), "key", "id", "size")
         fits = F.lit(True) if end is None else here < F.struct(*(
             F.lit(v).cast(kind) for v, kind in zip(end, ["double", "long", queues.schema["id"].dataType, "long"])))
-        copies = copies + F.when((F.col("target") > 0) & (F.col("size") > 0), fits.cast("int")).otherwise(0)
+        taken = taken + F.when((F.col("target") > 0) & (F.col("size") > 0) & fits, F.floor(_part(copy) / F.col("rows"))).otherwise(0)
+    taken = taken.cast("long")
+    copies = F.when(F.col("size") > 0, F.floor(taken / F.col("size") + 0.5)).otherwise(0).cast("int")
     plan = queues.select(F.col("source").alias("__source"), F.col("id").alias("__id"), F.col("size").alias("__size"),
-                         F.struct("size", "source_size", "target", copies.alias("copies"),
-                                  (copies * F.col("size")).alias("taken")).alias("mix"))
+                         F.struct("size", "source_size", "target", copies.alias("copies"), taken.alias("taken")).alias("mix"))
     kept = [c for c in docs.columns if c != "mix"]
     return (docs.select(*kept, size.alias("__words"))
             .join(plan, F.col(source_col).eqNullSafe(F.col("__source")) & F.col(id_col).eqNullSafe(F.col("__id"))

@@ -34,6 +34,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, row_col: str = "__row") -> DataFrame:
+    """``docs`` stored with a distinct number for each row, so that rows can be dropped one by one whatever their ids."""
+    return stored(docs.withColumn(row_col, F.monotonically_increasing_id()), "numbered_documents")
+
+
 def texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]

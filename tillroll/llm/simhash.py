@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.shared import pieces, stored, texts
+from tillroll.llm.shared import numbered, pieces, stored, texts
 
 SEED = 42
 #: The 8 bits of each byte value.
@@ -123,7 +123,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, id_col:
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 4, distance: int = 4, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group; rows without an id stay."""
-    groups = near_duplicates(docs, words, distance, id_col, text_col)
-    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    """One row of ``docs`` for each near-duplicate group: that with the smallest id. A row without an id stays only if its group has none."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, words, distance, "__row", text_col).join(rows.select("__row", F.col(id_col).alias("id")), "__row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("without"), "id", "__row")).alias("first"))
+    return rows.join(first.select(F.col("first.__row").alias("__row")), "__row", "left_semi").drop("__row")

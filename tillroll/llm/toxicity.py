@@ -27,11 +27,12 @@ WIDTH, HIDDEN, TRIPLES = 4, 8, 4096
 #: Words that a fixed number of training texts share get a vector of their own.
 SHARED_BY = 3
 #: Windows that share one set of arrays.
-BATCH = 512
+BATCH = 256
 #: Training documents whose windows are looked at together.
-TOGETHER = 256
-#: How strongly the vectors of words and triples are held to their first values, so that single labels aren't learnt by heart.
-HOLD = 30.0
+TOGETHER = 32
+#: How strongly the vectors of words and triples are held to their first values. Those of single words hardly move, so that labels
+#: aren't learnt by heart; what a word means is learnt from its letters, the more freely the more documents there are.
+HOLD_WORDS, HOLD_TRIPLES = 30.0, 100.0
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -50,13 +51,11 @@ def triples(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 class Network:
     """Weights by name, a forward pass and gradients."""
 
-    def __init__(self, known: dict[bytes, int], prior: np.ndarray):
+    def __init__(self, known: dict[bytes, int]):
         rng = np.random.default_rng(0)
         draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-        words = draw(len(known) + 1, WIDTH) / 10
-        words[:, 0] += prior
         self.known = known
-        self.weights = {"words": words, "triples": draw(TRIPLES, WIDTH) / 10, "enter": draw(2 * WIDTH, 6 * HIDDEN),
+        self.weights = {"words": draw(len(known) + 1, WIDTH) / 10, "triples": draw(TRIPLES, WIDTH) / 10, "enter": draw(2 * WIDTH, 6 * HIDDEN),
                         "bias": np.zeros(6 * HIDDEN, np.float32), "ahead": draw(HIDDEN, 3 * HIDDEN),
                         "back": draw(HIDDEN, 3 * HIDDEN), "focus": draw(2 * HIDDEN), "out": draw(2 * HIDDEN),
                         "level": np.full(1, -1, np.float32)}
@@ -139,6 +138,7 @@ def cut(documents: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
     split = [np.fromiter(map(number.__getitem__, d.lower().split()), np.int32) for d in documents]
+    number.default_factory = None  # it refers to the dictionary, which would otherwise outlive this call
     lengths = np.array([len(words) for words in split], dtype=np.int32)
     flat = np.concatenate([*split, np.full(WINDOW, len(number), dtype=np.int32)])
     times = np.where(lengths > 0, np.maximum(1, -(-(lengths - WINDOW) // STEP) + 1), 0)
@@ -165,27 +165,21 @@ def highest(network: Network, documents: list[bytes]) -> tuple[np.ndarray, list[
     return best, found
 
 
-def weighed_words(documents: list[bytes], labels: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """Words that enough documents share, and how much each speaks for label 1; the first number is that of all other words."""
+def shared_words(documents: list[bytes]) -> list[bytes]:
+    """Words that enough documents share."""
     counts: Counter[bytes] = Counter()
     for text in documents:
         counts.update(set(text.lower().split()))
-    known = dict(sorted((w, n) for w, n in counts.items() if n >= SHARED_BY))
-    counts = Counter(w for text, label in zip(documents, labels) if label for w in known.keys() & text.lower().split())
-    toxic = np.array([counts[w] for w in known])
-    clean = np.array(list(known.values())) - toxic
-    odds = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
-    return list(known), np.append(0, odds * (toxic + clean) / (toxic + clean + 10)).astype(np.float32)
+    return sorted(w for w, n in counts.items() if n >= SHARED_BY)
 
 
 def train(documents: list[bytes], labels: np.ndarray, rounds: int = 5) -> Network:
     """A network fitted to the highest windows of the labelled ``documents``, found anew in each round."""
-    known, prior = weighed_words(documents, labels)
-    network = Network({w: i + 1 for i, w in enumerate(known)}, prior)
+    network = Network({w: i + 1 for i, w in enumerate(shared_words(documents))})
     rng = np.random.default_rng(0)
     first = {k: v.copy() for k, v in network.weights.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in first.items()} for _ in range(2))
-    step = 0
+    hold, step = {"words": HOLD_WORDS, "triples": HOLD_TRIPLES / max(1, len(documents))}, 0
     for turn in range(rounds if len(documents) else 0):
         found = [w for i in range(0, len(documents), TOGETHER) for w in highest(network, documents[i:i + TOGETHER])[1]]
         words, windows, owner = cut(found)
@@ -203,7 +197,7 @@ def train(documents: list[bytes], labels: np.ndarray, rounds: int = 5) -> Networ
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
                     change = mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-5)
-                    change = change + (HOLD if k in ("words", "triples") else 0) * (network.weights[k] - first[k])
+                    change = change + hold.get(k, 0) * (network.weights[k] - first[k])
                     network.weights[k] -= (0.01 * (1 - turn / rounds) * change).astype(np.float32)
     return network
 
