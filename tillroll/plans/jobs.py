@@ -305,9 +305,9 @@ def run_csv_files(files: DataFrame, folder: str) -> DataFrame:
     A.save_table(parse_csv_files(files), folder, "records")
     parsed = A.load_table(spark, folder, "records")
     A.save_table(parsed.where("reason IS NOT NULL").select("file_name", "record_no", "reason"), folder, "rejected")
-    raw = with_global_position(parsed.where("reason IS NULL"), [F.col("file_id"), F.col("record_no")], "row_order").select(
-        "row_order", *SOURCE_COLUMNS)
-    found = run_pipeline(spark, raw, f"{folder}/warehouse", f"{folder}/models", f"{folder}/report", all_pairs=False)
+    A.save_table(with_global_position(parsed.where("reason IS NULL"), [F.col("file_id"), F.col("record_no")], "row_order").select(
+        "row_order", *SOURCE_COLUMNS), folder, "lines")
+    found = run_pipeline(spark, A.load_table(spark, folder, "lines"), f"{folder}/warehouse", f"{folder}/models", f"{folder}/report", all_pairs=False)
     rejected = A.load_table(spark, folder, "rejected").count()
     return found.select(F.lit(files.count()).cast("bigint").alias("files"), F.lit(rejected).cast("bigint").alias("rejected_records"), *DATA_PART)
 
