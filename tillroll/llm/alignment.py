@@ -28,7 +28,7 @@ from tillroll.llm.token_files import stretches_of
 
 BLANK = "▁"
 #: Stretches whose ids a task keeps at most before it starts anew.
-KNOWN = 400_000
+KNOWN = 200_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 CHUNK = pa.schema([("chunk", pa.int64()), ("ids", pa.list_(pa.int64())), *((c, pa.list_(pa.int64())) for c in COUNTS), ("digests", pa.list_(pa.string())),
                    ("lengths", pa.binary()), ("stretches", pa.binary()), ("widths", pa.binary()), ("links", pa.binary()),
@@ -159,7 +159,7 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes, id_col: str
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = Pair(*sent.value)
-        for number, batch in enumerate(pieces(batches)):
+        for number, batch in enumerate(pieces(batches, 4 << 20)):
             row = (TaskContext.get().partitionId() << 32 | number, batch["id"].to_pylist(), *align_chunk(pair, batch["text"].to_pylist()))
             yield pa.record_batch([pa.array([v], f.type) for v, f in zip(row, CHUNK)], schema=CHUNK)
 
