@@ -138,6 +138,21 @@ def test_what_is_aside(page, text):
     assert main_text.main_text(page, {k: -0.01 for k in kinds if not k.endswith(" words")}) == text
 
 
+# Made-up articles with elements that no other page has, and with asides under names of their own.
+@pytest.mark.parametrize("middle, text", [
+    ("<ul><li>one<li>two</ul>", "one\ntwo"), ("<table>" + "<tr><td>a<td>b" * 20 + "</table>", "\n".join("ab" * 20)),
+    ("<blockquote><div><p>said so</p></div></blockquote>", "said so"), ("<div><div><div>deep</div></div></div>", "deep"),
+    ("<div class='comment-list'><p>Great post, thank you all so much!</div>", None), ("<div id=cookie_banner>We use cookies here</div>", None),
+    ("<div class='category-social no-sidebar'>kept</div>", "kept")])
+def test_articles_stay_whole(spark, middle, text):
+    words = " ".join(f"w{i}" for i in range(25))
+    rows = [(i, f"<body><div>menu {i}</div><article><h1>Title</h1><p>{words}</p></article><div>end</div></body>") for i in range(30)]
+    rows += [(99, f"<body><div>menu</div><article><p>{words}</p>{middle}<p>{words}</p></article><div>end</div></body>")]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string"))
+    assert found.filter("page_id = 99").first().text.split("\n") == [words, *(text.split("\n") if text else []), words]
+    assert found.filter("page_id < 99").select("text").distinct().collect() == [(f"Title\n{words}",)]
+
+
 def test_rare_tags_share_a_weight(spark, monkeypatch):
     """Made-up pages with elements of their own within the article, more than get a weight of their own."""
     monkeypatch.setattr(main_text, "MOST_KINDS", 8)

@@ -46,6 +46,16 @@ MARKED = {"article", "main"}
 #: Tags and kinds of words that get a weight of their own, the most frequent first. All other tags share one, as do all other words.
 MOST_KINDS = 2000
 OTHER_TAGS, OTHER_WORDS = "*", "* words"
+#: What a tag costs at most, and one of which nothing is known. An article goes on after an element that others don't have.
+DEAREST, UNKNOWN = 2.0, 0.1
+#: Parts of a name that say that an element lacks or has something, or what it is about, and not what it is.
+ABOUT = {"no", "not", "has", "with", "without", "category", "tag", "topic"}
+
+
+def is_aside(name: str) -> bool:
+    """Whether a class, id or role is a listed name, or begins or ends with one, as ``comment-list`` and ``cookie_banner`` do."""
+    parts = re.split("[-_]+", name)
+    return name in ASIDE_NAMES or bool({parts[0], parts[-1]} & ASIDE_NAMES) and ABOUT.isdisjoint(parts)
 
 
 def parse(page: str) -> list[tuple]:
@@ -97,7 +107,7 @@ def parse(page: str) -> list[tuple]:
                 aside[2] = aside[2] or "article" not in path[:aside[0]]
         elif tag not in ("body", "html"):
             names = {w for n in NAMES.findall(rest) for w in n.lower().strip("\"'").split()} if rest else set()
-            if tag in ASIDE or names & ASIDE_NAMES or (tag == "header" or "header" in names) and not MARKED.intersection(path):
+            if tag in ASIDE or any(map(is_aside, names)) or (tag == "header" or "header" in names) and not MARKED.intersection(path):
                 asides.append([len(path), len(line) - 1, False])
                 line[-1] = (None, path, f"{tag} aside")
         path = (*path, tag)
@@ -130,7 +140,7 @@ def kind(x: tuple) -> str:
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The main text of a page, one line for each block; empty if it has none."""
     line = parse(page)
-    other_tags, other_words = weights.get(OTHER_TAGS, -1.0), weights.get(OTHER_WORDS, 1.0)
+    other_tags, other_words = weights.get(OTHER_TAGS, -UNKNOWN), weights.get(OTHER_WORDS, 1.0)
     start, end = best_stretch([weights.get(kind(x), other_tags) if x[0] is None else
                                len(x[0].split()) * weights.get(kind(x), other_words) for x in line])
     blocks = [""]
@@ -147,17 +157,17 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 def weigh(kind: str, inside: int, n: int) -> float:
     """The weight of a kind that stands ``inside`` of ``n`` times within an article.
 
-    Words score a half and half that share. Tags cost the log odds of standing outside, 0.01 at least.
+    Words score a half and half that share. Tags cost the log odds of standing outside, from 0.01 to ``DEAREST``.
     """
     if kind.endswith(" words"):
         return (1 + (inside + 1) / (n + 1)) / 2
-    return -max(0.01, log((n - inside + 1) / (inside + 1)))
+    return -min(DEAREST, max(0.01, log((n - inside + 1) / (inside + 1))))
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
     """What each tag and each kind of word weighs, from all pages that mark an article.
 
-    Where every tag has a weight of its own, tags never seen cost as much as the dearest.
+    Where every tag has a weight of its own, tags never seen cost ``UNKNOWN``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, bool]] = Counter()
@@ -182,8 +192,6 @@ def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
         inside, n = inside - sum(i for i, _ in own), n - sum(m for _, m in own)
         if n:
             weights[other] = weigh(other, inside, n)
-        elif other == OTHER_TAGS:
-            weights[other] = min(weights.values())
     return weights
 
 
