@@ -28,7 +28,7 @@ from tillroll.llm.token_files import stretches_of
 
 BLANK = "▁"
 #: Stretches whose ids a task keeps at most before it starts anew.
-KNOWN = 200_000
+KNOWN = 300_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 CHUNK = pa.schema([("chunk", pa.int64()), ("ids", pa.list_(pa.int64())), *((c, pa.list_(pa.int64())) for c in COUNTS), ("digests", pa.list_(pa.string())),
                    ("lengths", pa.binary()), ("stretches", pa.binary()), ("widths", pa.binary()), ("links", pa.binary()),
@@ -59,21 +59,29 @@ class Pair:
         self.bytes = a_bytes, b_bytes
         self.sizes = tuple(np.array([len(t) for t in side]) for side in self.bytes)
         self.names = tuple(list(map(str, range(len(side)))) for side in self.bytes)
-        self.known: dict[str, tuple[list[int], list[int]] | None] = {}
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
-    def encode(self, stretches: list[str]) -> list[tuple[list[int], list[int]] | None]:
-        """Both tokenizers' ids of stretches that begin with a blank; None where the tokens don't have the stretch's bytes."""
+    def encode(self, stretches: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """Both tokenizers' ids, 32 bits each, of stretches that begin with a blank; None where the tokens don't have the stretch's bytes."""
         if len(self.known) > KNOWN:
             self.known.clear()
         new = [s for s in stretches if s not in self.known]
         if new:
             found = self.a.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ends = np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(new))).tolist()
-            ids, (a_bytes, b_bytes) = found.ids, self.bytes
-            for s, begin, end, b in zip(new, [0, *ends], ends, self.b.encode([s[1:] for s in new], num_threads=1)):
-                a, whole = ids[begin:end], s.encode()
-                fits = b"".join([a_bytes[i] for i in a]) == whole == b"".join([b_bytes[i] for i in b])
-                self.known[s] = (a, b) if fits else None
+            counts = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(new)).tolist()
+            other = self.b.encode([s[1:] for s in new], num_threads=1)
+            sides = [(found.ids, counts), (list(chain.from_iterable(other)), list(map(len, other)))]
+            del found, other
+            whole = "".join(new).encode()
+            same = all(b"".join(map(tokens.__getitem__, ids)) == whole for tokens, (ids, _) in zip(self.bytes, sides))
+            packed = []
+            for ids, counts in sides:
+                flat, ends = np.array(ids, dtype=np.uint32).tobytes(), (4 * np.cumsum(counts)).tolist()
+                packed.append([flat[i:j] for i, j in zip([0, *ends], ends)])
+            self.known.update(zip(new, zip(*packed)))
+            for s in () if same else new:
+                if any(b"".join(tokens[i] for i in np.frombuffer(ids, np.uint32)) != s.encode() for tokens, ids in zip(self.bytes, self.known[s])):
+                    self.known[s] = None
         return [self.known[s] for s in stretches]
 
 
@@ -102,16 +110,16 @@ def align_chunk(pair: Pair, documents: list[str]) -> tuple:
     encoded = pair.encode(list(number))
     missing = {s for s, e in zip(number, encoded) if e is None}
     cut = [[] if missing and not missing.isdisjoint(c) else c for c in cut]
-    usable = [e or ([], []) for e in encoded]
+    usable = [e or (b"", b"") for e in encoded]
 
     ids, start, side, owner = [], [], [], []
     for k in (0, 1):
-        own = np.fromiter(chain.from_iterable(e[k] for e in usable), np.int64)
+        own = np.frombuffer(b"".join([e[k] for e in usable]), np.uint32).astype(np.int64)
         upto = np.cumsum(pair.sizes[k][own])
         ids.append(own)
         start.append(upto - pair.sizes[k][own])
         side.append(np.full(len(own), k))
-        owner.append(np.repeat(np.arange(len(usable)), [len(e[k]) for e in usable]))
+        owner.append(np.repeat(np.arange(len(usable)), [len(e[k]) // 4 for e in usable]))
     ids, start, side, owner = map(np.concatenate, (ids, start, side, owner))
     size = np.where(side == 0, pair.sizes[0][np.where(side == 0, ids, 0)], pair.sizes[1][np.where(side == 1, ids, 0)])
     order, group, a, b = align(start, start + size, side)
