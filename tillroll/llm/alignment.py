@@ -12,6 +12,7 @@ and each distinct stretch of a chunk of documents is encoded and aligned once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -85,6 +86,12 @@ class Pair:
         return [self.known[s] for s in stretches]
 
 
+@lru_cache(maxsize=1)
+def loaded(definition: str, model: bytes) -> Pair:
+    """The tokenizers, which all tasks of a worker process share."""
+    return Pair(definition, model)
+
+
 def align(start: np.ndarray, end: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(order, group, a, b): tokens by start, each one's group in that order, and the tokens of all links.
 
@@ -166,7 +173,7 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes, id_col: str
     sent = spark.sparkContext.broadcast((definition, model))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = Pair(*sent.value)
+        pair = loaded(*sent.value)
         for number, batch in enumerate(pieces(batches, 4 << 20)):
             row = (TaskContext.get().partitionId() << 32 | number, batch["id"].to_pylist(), *align_chunk(pair, batch["text"].to_pylist()))
             yield pa.record_batch([pa.array([v], f.type) for v, f in zip(row, CHUNK)], schema=CHUNK)
