@@ -295,11 +295,10 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_summary(spark, tables_dir, all_pairs=False).select(*DATA_PART)
 
 
-def run_csv_files(files: DataFrame, folder: str) -> DataFrame:
-    """The whole batch from whole CSV files (file_id, file_name, content) to the run summary, everything written below ``folder``.
+def load_csv_files(files: DataFrame, folder: str) -> DataFrame:
+    """Invoice lines of whole CSV files (file_id, file_name, content), in the order of ``file_id`` and of their place in the file.
 
-    The summary's data part comes after ``files`` and ``rejected_records``. Records that are no invoice lines are set aside in
-    ``rejected`` with their file, number and reason. The others have the order of ``file_id`` and of their place in the file.
+    Records that are no invoice lines are set aside below ``folder`` in ``rejected``, with their file, number and reason.
     """
     spark = files.sparkSession
     A.save_table(parse_csv_files(files), folder, "records")
@@ -307,7 +306,16 @@ def run_csv_files(files: DataFrame, folder: str) -> DataFrame:
     A.save_table(parsed.where("reason IS NOT NULL").select("file_name", "record_no", "reason"), folder, "rejected")
     A.save_table(with_global_position(parsed.where("reason IS NULL"), [F.col("file_id"), F.col("record_no")], "row_order").select(
         "row_order", *SOURCE_COLUMNS), folder, "lines")
-    found = run_pipeline(spark, A.load_table(spark, folder, "lines"), f"{folder}/warehouse", f"{folder}/models", f"{folder}/report", all_pairs=False)
+    return A.load_table(spark, folder, "lines")
+
+
+def run_csv_files(files: DataFrame, folder: str) -> DataFrame:
+    """The whole batch from whole CSV files to the run summary, everything written below ``folder``.
+
+    The summary's data part comes after ``files`` and ``rejected_records``.
+    """
+    spark = files.sparkSession
+    found = run_pipeline(spark, load_csv_files(files, folder), f"{folder}/warehouse", f"{folder}/models", f"{folder}/report", all_pairs=False)
     rejected = A.load_table(spark, folder, "rejected").count()
     return found.select(F.lit(files.count()).cast("bigint").alias("files"), F.lit(rejected).cast("bigint").alias("rejected_records"), *DATA_PART)
 
