@@ -26,7 +26,8 @@ from tillroll.schemas import SOURCE_COLUMNS
 from tillroll.session import ensure_checkpoint_dir, work_path
 from tillroll.sources import artifacts as A
 from tillroll.sources import warehouse as W
-from tillroll.sources.csv_source import parse_csv_files
+from tillroll.sources.csv_ranges import csv_records
+from tillroll.sources.csv_source import parse_csv_files, parse_records
 from tillroll.sources.tables import invoice_csv, invoice_lines, profile_requests, saved_rules, segment_model, table_path
 
 
@@ -295,13 +296,10 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_summary(spark, tables_dir, all_pairs=False).select(*DATA_PART)
 
 
-def load_csv_files(files: DataFrame, folder: str) -> DataFrame:
-    """Invoice lines of whole CSV files (file_id, file_name, content), in the order of ``file_id`` and of their place in the file.
-
-    Records that are no invoice lines are set aside below ``folder`` in ``rejected``, with their file, number and reason.
-    """
-    spark = files.sparkSession
-    A.save_table(parse_csv_files(files), folder, "records")
+def _load_records(parsed: DataFrame, folder: str) -> DataFrame:
+    """Stores typed records and returns those that are invoice lines; the others go to ``rejected``, with their file, number and reason."""
+    spark = parsed.sparkSession
+    A.save_table(parsed, folder, "records")
     parsed = A.load_table(spark, folder, "records")
     A.save_table(parsed.where("reason IS NOT NULL").select("file_name", "record_no", "reason"), folder, "rejected")
     A.save_table(with_global_position(parsed.where("reason IS NULL"), [F.col("file_id"), F.col("record_no")], "row_order").select(
@@ -309,15 +307,37 @@ def load_csv_files(files: DataFrame, folder: str) -> DataFrame:
     return A.load_table(spark, folder, "lines")
 
 
+def load_csv_files(files: DataFrame, folder: str) -> DataFrame:
+    """Invoice lines of whole CSV files (file_id, file_name, content), in the order of ``file_id`` and of their place in the file.
+
+    Records that are no invoice lines are set aside below ``folder`` in ``rejected``, with their file, number and reason.
+    """
+    return _load_records(parse_csv_files(files), folder)
+
+
+def load_csv_path(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Like ``load_csv_files`` for the CSV files at ``path``, which may be of any size; several tasks read one file."""
+    return _load_records(parse_records(csv_records(spark, path, folder)), folder)
+
+
+def _run_loaded(lines: DataFrame, folder: str) -> DataFrame:
+    found = run_pipeline(lines.sparkSession, lines, f"{folder}/warehouse", f"{folder}/models", f"{folder}/report", all_pairs=False)
+    rejected = A.load_table(lines.sparkSession, folder, "rejected").count()
+    return found.select(F.lit(rejected).cast("bigint").alias("rejected_records"), *DATA_PART)
+
+
 def run_csv_files(files: DataFrame, folder: str) -> DataFrame:
     """The whole batch from whole CSV files to the run summary, everything written below ``folder``.
 
     The summary's data part comes after ``files`` and ``rejected_records``.
     """
-    spark = files.sparkSession
-    found = run_pipeline(spark, load_csv_files(files, folder), f"{folder}/warehouse", f"{folder}/models", f"{folder}/report", all_pairs=False)
-    rejected = A.load_table(spark, folder, "rejected").count()
-    return found.select(F.lit(files.count()).cast("bigint").alias("files"), F.lit(rejected).cast("bigint").alias("rejected_records"), *DATA_PART)
+    found = _run_loaded(load_csv_files(files, folder), folder)
+    return found.select(F.lit(files.count()).cast("bigint").alias("files"), "*")
+
+
+def run_csv_path(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """The whole batch from the CSV files at ``path``; returns ``rejected_records`` and the summary's data part."""
+    return _run_loaded(load_csv_path(spark, path, folder), folder)
 
 
 def run_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
