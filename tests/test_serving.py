@@ -45,6 +45,20 @@ def test_lookups_answer_every_request(spark, tables):
             assert a["Segment"] is None and a["recommendations"] is None
 
 
+def test_lookups_read_stored_profiles(spark, tables):
+    files = sorted(jobs.customer_profiles(spark, tables).inputFiles())
+    jobs.profile_lookup_batch(spark, tables).collect()
+    stored = jobs.stored_profiles(spark, tables)
+    assert sorted(stored.inputFiles()) == files  # a new build would have new file names
+
+
+def test_each_profile_file_has_its_own_customers(spark, tmp_path):
+    jobs.write_profiles(spark.range(1000).select((F.col("id") * 7 % 1000).alias("CustomerID")), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/{jobs.PROFILE}")
+    spans = stored.groupBy(F.input_file_name()).agg(F.min("CustomerID").alias("low"), F.max("CustomerID").alias("high")).orderBy("low").collect()
+    assert stored.count() == 1000 and all(a["high"] < b["low"] for a, b in zip(spans, spans[1:]))
+
+
 def test_holdout_scoring_laws(spark, tables):
     scored = models.fit_clv_model(spark, tables).collect()
     split = {r["CustomerID"]: r["is_test"] for r in models.holdout_split(spark, tables).collect()}

@@ -138,14 +138,40 @@ def build_profiles(tx: DataFrame, centres: DataFrame, rules: DataFrame, regresso
                     "predicted_spend"))
 
 
+PROFILE = "Customer_Profile"
+
+
+def _profile_inputs(spark: SparkSession, tables_dir: str) -> str:
+    return A.input_fingerprint(spark, *(table_path(tables_dir, t) for t in ("invoice_lines", "segment_model", "saved_rules")))
+
+
+def write_profiles(profiles: DataFrame, folder: str) -> None:
+    """Replace the stored profiles, each file holding its own range of customers in order.
+
+    A search for single customers then skips most files by their smallest and largest id, and by a Bloom filter where the id is between them.
+    """
+    # Ranges are found from a sample, which would work out all profiles once more.
+    kept = profiles.persist()
+    (kept.repartitionByRange("CustomerID").sortWithinPartitions("CustomerID").write.mode("overwrite")
+     .option("parquet.bloom.filter.enabled#CustomerID", "true").parquet(f"{folder}/{PROFILE}"))
+    kept.unpersist()
+
+
 def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the customer profile table (saved segment centres and rules)."""
+    inputs, folder = _profile_inputs(spark, tables_dir), warehouse_folder(spark, tables_dir)
     tx = clean_lines(invoice_lines(spark, tables_dir))
-    profiles = build_profiles(tx, segment_model(spark, tables_dir), saved_rules(spark, tables_dir),
-                              trained_clv(spark, tables_dir))
-    target = f"{warehouse_folder(spark, tables_dir)}/Customer_Profile"
-    profiles.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    write_profiles(build_profiles(tx, segment_model(spark, tables_dir), saved_rules(spark, tables_dir), trained_clv(spark, tables_dir)), folder)
+    A.mark_trained_on(spark, folder, PROFILE, inputs)
+    return A.load_table(spark, folder, PROFILE)
+
+
+def stored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored profiles, built first if there are none or their inputs have changed."""
+    folder = warehouse_folder(spark, tables_dir)
+    if A.trained_on(spark, folder, PROFILE) == _profile_inputs(spark, tables_dir):
+        return A.load_table(spark, folder, PROFILE)
+    return customer_profiles(spark, tables_dir)
 
 
 def lookup_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -163,8 +189,8 @@ def lookup_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def profile_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All dashboard lookups answered in one batch from the profile data."""
-    return lookup_profiles(profile_requests(spark, tables_dir), customer_profiles(spark, tables_dir))
+    """All dashboard lookups answered in one batch from the stored profiles."""
+    return lookup_profiles(profile_requests(spark, tables_dir), stored_profiles(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ full run
