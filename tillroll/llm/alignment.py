@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.shared import pieces, stored
+from tillroll.llm.shared import LARGE_ROWS, pieces, stored
 from tillroll.llm.token_files import stretches_of
 
 BLANK = "▁"
@@ -180,26 +180,23 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes, id_col: str
 
     chunks = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         scan, "chunk long, ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digests array<string>, "
-              "lengths binary, stretches binary, widths binary, links binary, pairs array<long>, times array<long>"), "aligned_chunks")
+              "lengths binary, stretches binary, widths binary, links binary, pairs array<long>, times array<long>"), "aligned_chunks", LARGE_ROWS)
     seen = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "times")).alias("at", "x")).select("chunk", "at", "x.pairs", "x.times")
     totals = seen.groupBy("pairs").agg(F.sum("times").alias("total"))
     # An id of B has a row for each id of A at most.
     totals = totals.withColumn("best", F.col("total") == F.max("total").over(Window.partitionBy(F.col("pairs").bitwiseAND(F.lit(0xFFFFFFFF)))))
-    counted = seen.join(totals, "pairs").groupBy("chunk").agg(F.collect_list(F.struct("at", "total", "best")).alias("totals"))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {c: batch[c][i] for c in batch.schema.names}
-                lengths, stretches, widths, links = (np.frombuffer(row[c].as_py(), t) for c, t in (
-                    ("lengths", "<i8"), ("stretches", "<i4"), ("widths", "<i4"), ("links", "<i4")))
-                values = np.zeros((2, len(row["pairs"])), np.int64)
-                if row["totals"].is_valid:
-                    at, total, best = (x.to_numpy(zero_copy_only=False) for x in row["totals"].values.flatten())
-                    values[:, at] = best, total
-                sums = _sums(_sums(values[:, links], widths)[:, stretches], lengths)
-                yield pa.record_batch([*(row[c].values for c in ("ids", *COUNTS)), *map(pa.array, sums), row["digests"].values], names)
-
+    counted = seen.join(totals, "pairs").select(F.col("chunk").alias("of"), "at", "total", "best")
     names = [id_col, *COUNTS, "n_best", "count_sum", "groups_sha256"]
-    return (chunks.drop("times").join(counted, "chunk", "left")
-            .mapInArrow(finish, ", ".join(f"`{c}` {'string' if c == 'groups_sha256' else 'long'}" for c in names)))
+
+    def finish(chunk: pa.Table, totals: pa.Table) -> pa.Table:
+        row = {c: chunk[c][0] for c in chunk.schema.names}
+        lengths, stretches, widths, links = (np.frombuffer(row[c].as_py(), t) for c, t in (
+            ("lengths", "<i8"), ("stretches", "<i4"), ("widths", "<i4"), ("links", "<i4")))
+        values = np.zeros((2, len(row["pairs"])), np.int64)
+        values[:, totals["at"].to_numpy()] = totals["best"].to_numpy(), totals["total"].to_numpy()
+        sums = _sums(_sums(values[:, links], widths)[:, stretches], lengths)
+        return pa.table([*(row[c].values for c in ("ids", *COUNTS)), *map(pa.array, sums), row["digests"].values], names)
+
+    # One chunk at a time is in a task's memory, however many a partition has.
+    return (chunks.drop("times").groupBy("chunk").cogroup(counted.groupBy("of"))
+            .applyInArrow(finish, ", ".join(f"`{c}` {'string' if c == 'groups_sha256' else 'long'}" for c in names)))

@@ -22,15 +22,21 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Parquet settings for rows of several MB. By default the writer first looks at the size of what it has buffered after 100 rows, and it
+#: keeps the smallest and largest value of every row group until the file ends. Readers take whole row groups.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size": str(16 << 20),
+              "parquet.column.statistics.enabled": "false"}
+
+
+def stored(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """``df`` written once below the cluster's shared folder and read back.
 
     Cuts the lineage at an expensive step: a lost executor costs a file read, not
     the step itself. The files stay in ``spark.checkpoint.dir`` until the folder is cleared,
-    because the results that read them are computed later.
+    because the results that read them are computed later. ``options`` are those of the Parquet writer.
     """
     path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
