@@ -193,3 +193,14 @@ def test_files_out_of_order_lose_nothing(spark, tmp_path):
     want = C.clean_lines(lines(spark, [r for b in BATCHES for r in b])).drop("row_order")
     got = CS.clean_lines_table(spark, state).select(*want.columns)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_state_of_all_lines_is_kept_on_disk_and_settings_are_put_back(spark, tmp_path):
+    folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    drop_file(spark, folder, 0, BATCHES[0])
+    before = {key: spark.conf.get(key, None) for key in CS.STATE_CONF}
+    stream = spark.readStream.schema(INVOICE_LINES).option("recursiveFileLookup", "true").parquet(folder)
+    CS.run_clean_stream(stream, out).awaitTermination()
+    with open(os.path.join(out, "_checkpoint", "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert {key: spark.conf.get(key, None) for key in CS.STATE_CONF} == before
