@@ -55,6 +55,10 @@ def test_silhouette_matches_brute_force_across_blocks(spark):
     assert got == pytest.approx(sum(s(i) for i in range(60)) / 60, rel=1e-9)
 
 
+def test_silhouette_copies_each_point_a_bounded_number_of_times():
+    assert [Q._blocks(n, Q.BLOCK_ROWS) for n in (0, 4096, 4097, 50_000, 550_000, 3_300_000)] == [1, 1, 2, 13, 32, 32]
+
+
 def test_regression_metrics(spark):
     df = spark.createDataFrame([(0.0, 5.0), (10.0, 15.0), (20.0, 25.0), (30.0, 25.0)], "actual double, predicted double")
     m = V.regression_metrics(df).first()
