@@ -125,3 +125,12 @@ def test_run_saves_all_artifacts_and_reports_missing_ones(spark, data_root, tmp_
     assert len(row["top_rules_examples"]) == min(5, row["rule_count"]) and len(row["holdout_examples"]) == 5
     with pytest.raises(FileNotFoundError, match="scaler.*regressor"):
         A.load_artifacts(spark, str(tmp_path / "empty"))
+
+
+def test_fits_that_share_their_passes_end_at_the_means_of_their_points(spark):
+    at = [(x + dx, x, 0.0) for x in (0.0, 10.0, 50.0) for dx in (-1.0, 0.0, 1.0)]
+    scaled = spark.createDataFrame([(i, *p) for i, p in enumerate(at)], f"CustomerID long, {', '.join(f'{z} double' for z in G.Z)}")
+    fits = G.fit_together(scaled, [2, 2, 2, 3, 3, 3, 3], [42, 43, 44, 42, 43, 44, 45])
+    for found, cost, means in ((fits[:3], 306.0, (5.0, 50.0)), (fits[3:], 6.0, (0.0, 10.0, 50.0))):
+        best = min(found)
+        assert best[0] == pytest.approx(cost) and sorted(best[1]) == [pytest.approx([x, x, 0.0]) for x in means]
