@@ -204,3 +204,17 @@ def test_state_of_all_lines_is_kept_on_disk_and_settings_are_put_back(spark, tmp
     with open(os.path.join(out, "_checkpoint", "offsets", "0")) as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert {key: spark.conf.get(key, None) for key in CS.STATE_CONF} == before
+
+
+def test_totals_are_right_when_any_copy_of_a_line_may_stand_for_it(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for i, rows in enumerate(BATCHES):
+        drop_file(spark, landing, i, rows)
+        CS.run_clean_stream(landing_stream(spark, landing), state, [MonthlyRevenue(state), CustomerRfm(state)], any_copy=True).awaitTermination()
+    want = C.clean_lines(lines(spark, [r for b in BATCHES for r in b]))
+    got = CS.clean_lines_table(spark, state).select(*want.columns).drop("row_order")
+    assert got.count() == want.count() and got.exceptAll(want.drop("row_order")).count() == 0
+    months = CS.latest_version(spark, state, MonthlyRevenue.table, 1 << 40)
+    assert sorted(months.collect()) == sorted(R.monthly_revenue(want).collect())
+    rfm = CS.latest_version(spark, state, CustomerRfm.table, 1 << 40)
+    assert sorted(rfm.select("CustomerID", "Recency", "Frequency", "Monetary").collect()) == sorted(FE.customer_rfm(want).collect())
