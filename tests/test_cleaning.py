@@ -12,6 +12,7 @@ from tillroll.operators import profiling as P
 from tillroll.operators import reports as R
 from tillroll.operators import star as S
 from tillroll.operators.baskets import baskets
+from tillroll.schemas import INVOICE_LINES
 
 
 def as_map(df, key, value):
@@ -138,3 +139,9 @@ def test_empty_input(spark):
     assert tx.count() == 0
     assert FE.customer_rfm(tx).count() == 0
     assert [r["rows"] for r in P.cleaning_funnel(lines(spark, [])).orderBy("stage_no").collect()] == [0, 0, 0, 0, 0]
+
+
+def test_lines_are_not_aggregated_before_their_shuffle(spark):
+    plan = C.clean_lines(spark.createDataFrame([], INVOICE_LINES))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
