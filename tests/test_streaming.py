@@ -218,3 +218,19 @@ def test_totals_are_right_when_any_copy_of_a_line_may_stand_for_it(spark, tmp_pa
     assert sorted(months.collect()) == sorted(R.monthly_revenue(want).collect())
     rfm = CS.latest_version(spark, state, CustomerRfm.table, 1 << 40)
     assert sorted(rfm.select("CustomerID", "Recency", "Frequency", "Monetary").collect()) == sorted(FE.customer_rfm(want).collect())
+
+
+def test_new_invoices_of_a_batch_fill_one_file_per_bucket(spark, tmp_path):
+    conf, state = "spark.sql.adaptive.coalescePartitions.enabled", tmp_path / "state"
+    sold = spark.range(200, numPartitions=4).select(
+        (F.col("id") % 50).alias("CustomerID"), F.col("id").cast("string").alias("InvoiceNo"),
+        F.lit(dt.datetime(2011, 1, 10)).cast("timestamp_ntz").alias("InvoiceDate"), F.lit(Decimal("2.500")).cast("decimal(38,3)").alias("TotalPrice"))
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "false")
+    try:
+        CustomerRfm(str(state), buckets=2)(spark, sold, 0)
+    finally:
+        spark.conf.set(conf, before)
+    files = [len(list(bucket.glob("*.parquet"))) for bucket in (state / CustomerRfm.pairs_table).glob("batch=0/bucket=*")]
+    assert files == [1, 1]
+    assert spark.read.parquet(str(state / CustomerRfm.pairs_table)).count() == 200
