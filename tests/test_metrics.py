@@ -67,6 +67,19 @@ def test_regression_metrics(spark):
     assert m["explained_variance"] == pytest.approx(0.85) and m["smape"] == pytest.approx(70.10101, abs=1e-5)
 
 
+def test_regression_metrics_work_out_their_input_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame([(float(i), i + 1.0) for i in range(50)], "actual double, predicted double")
+    assert V.regression_metrics(df.mapInArrow(counted, df.schema)).first()["median_abs_error"] == 1.0
+    assert rows.value == 50
+
+
 def test_regression_metrics_constant_target(spark):
     df = spark.createDataFrame([(3.0, 3.0), (3.0, 3.0)], "actual double, predicted double")
     m = V.regression_metrics(df).first()
